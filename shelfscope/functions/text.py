@@ -43,15 +43,20 @@ def _normalize(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", s).casefold().split())
 
 
-@pandas_udf("string")
-def _normal_text_udf(values: pd.Series) -> pd.Series:
+def _normalize_series(values: pd.Series) -> pd.Series:
     return values.map(_normalize, na_action="ignore")
 
 
+_NORMAL_TEXT_UDF = None
+
+
 def normal_text(c: Column) -> Column:
     """Unicode NFC, case folded, white-space runs collapsed to one space, trimmed.
 
     Spark has no Unicode normalization function, so this small helper runs in
     Arrow batches on the executors.
     """
-    return _normal_text_udf(c)
+    global _NORMAL_TEXT_UDF
+    if _NORMAL_TEXT_UDF is None:
+        _NORMAL_TEXT_UDF = pandas_udf(_normalize_series, "string")
+    return _NORMAL_TEXT_UDF(c)

@@ -19,14 +19,16 @@ from shelfscope.functions.amounts import amount_format
 from shelfscope.functions.text import is_valid_sku, normal_text
 from shelfscope.schema import ATTRS, COUNTRIES, SNAPSHOT_COLUMNS
 
-BLANK_SKU = F.col("sku").isNull() | (F.trim(F.col("sku")) == "")
+def blank_sku(c: str = "sku") -> F.Column:
+    """NULL, or empty once spaces are trimmed."""
+    return F.col(c).isNull() | (F.trim(F.col(c)) == "")
 
 
 def key_audit(wide: DataFrame, period: str = "month_label") -> DataFrame:
     """Per period: rows, rows with a NULL or blank SKU, distinct SKU values."""
     return wide.groupBy(period).agg(
         F.count(F.lit(1)).alias("rows_total"),
-        F.count_if(BLANK_SKU).alias("sku_null"),
+        F.count_if(blank_sku()).alias("sku_null"),
         F.count_distinct("sku").alias("distinct_skus"),
     )
 

@@ -15,7 +15,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators import audit, compare, reconcile, staged
+from shelfscope.operators import audit, compare, reconcile, report, staged
 from shelfscope.sources.readers import read_staged_pair
 from shelfscope.sources.tables import write_table
 
@@ -163,3 +163,166 @@ def monthly_close_run(spark: SparkSession, prev: DataFrame, curr: DataFrame, roo
     return write_table(
         compare.flag_counts(comp["sales_comparison"]), os.path.join(root, "analytics", "flag_counts")
     )
+
+
+# Query functions of (spark, data_dir): each reads the staged pair of a data
+# folder and returns one lazy result. Jobs store their tables under a fixed
+# folder of the shared checkpoint location, so a rerun replaces them.
+
+def _model(spark: SparkSession, data_dir: str) -> StagedModel:
+    return StagedModel.from_dir(spark, data_dir)
+
+
+def _job_root(spark: SparkSession, name: str) -> str:
+    from shelfscope.sources.tables import shared_root
+
+    return shared_root(spark, "shelfscope", name)
+
+
+def run_snapshot_modeling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return snapshot_modeling_job(spark, m.prev, m.curr, _job_root(spark, "staged"))["fact_sales"]
+
+
+def run_period_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    root = _job_root(spark, "staged")
+    model = snapshot_modeling_job(spark, m.prev, m.curr, root)
+    return period_comparison_job(spark, model["fact_sales"], model["dim_product"], root)["sales_comparison"]
+
+
+def run_snapshot_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot_audit_job(spark, _model(spark, data_dir).wide, _job_root(spark, "staged"))
+
+
+def run_model_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return model_reconciliation_job(spark, m.wide, m.norm, m.fact, _job_root(spark, "staged"))
+
+
+def run_monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return monthly_close_run(spark, m.prev, m.curr, _job_root(spark, "staged"))
+
+
+def schema_audit_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return audit.snapshot_schema_audit([("M-1", m.prev), ("M", m.curr)])
+
+
+def amount_formats_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return audit.amount_format_audit([("M-1", m.prev), ("M", m.curr)])
+
+
+def wide_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model(spark, data_dir).wide
+
+
+def norm_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model(spark, data_dir).norm
+
+
+def fact_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model(spark, data_dir).fact
+
+
+def dim_product_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model(spark, data_dir).product
+
+
+def comparison_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model(spark, data_dir).comparison
+
+
+def star_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model(spark, data_dir).star
+
+
+def multi_sku_rows_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.multi_sku_rows(_model(spark, data_dir).wide)
+
+
+def key_audit_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.key_audit(_model(spark, data_dir).wide)
+
+
+def duplicate_keys_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.duplicate_keys(_model(spark, data_dir).wide)
+
+
+def multi_sku_counts_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.multi_sku_counts(_model(spark, data_dir).wide)
+
+
+def fd_violations_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.fd_violations(_model(spark, data_dir).wide)
+
+
+def attribute_drift_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.attribute_drift(_model(spark, data_dir).wide)
+
+
+def drift_summary_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.drift_summary(audit.attribute_drift(_model(spark, data_dir).wide))
+
+
+def normalized_drift_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.normalized_attribute_drift(_model(spark, data_dir).wide)
+
+
+def grain_violations_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.grain_violations(_model(spark, data_dir).fact)
+
+
+# The placeholder code is in every delivery, so the drill-downs default to it.
+DEFAULT_DRILL_SKU = "000000"
+DEFAULT_LOOKUP_SKUS = ("000000", "B000000115", "000000105-WG")
+
+
+def sku_history_of_dir(spark: SparkSession, data_dir: str, sku: str = DEFAULT_DRILL_SKU) -> DataFrame:
+    return staged.sku_history(_model(spark, data_dir).wide, sku)
+
+
+def sku_lookup_of_dir(
+    spark: SparkSession, data_dir: str, skus: tuple[str, ...] = DEFAULT_LOOKUP_SKUS
+) -> DataFrame:
+    return staged.sku_lookup(_model(spark, data_dir).norm, list(skus))
+
+
+def anomaly_counts_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare.anomaly_counts(_model(spark, data_dir).comparison)
+
+
+def new_disappeared_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return compare.new_disappeared_products(m.comparison, m.product)
+
+
+def top_products_of_dir(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return report.top_products(_model(spark, data_dir).star, n)
+
+
+def brand_performance_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.brand_performance(_model(spark, data_dir).star)
+
+
+def collection_performance_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.collection_performance(_model(spark, data_dir).star)
+
+
+def hierarchy_rollup_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.hierarchy_rollup(_model(spark, data_dir).star)
+
+
+def country_share_of_dir(spark: SparkSession, data_dir: str, threshold: float = 90) -> DataFrame:
+    return report.country_share(_model(spark, data_dir).fact, threshold)
+
+
+def assortment_churn_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare.assortment_churn(_model(spark, data_dir).fact)
+
+
+def missing_attributes_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return audit.missing_attributes(m.norm, m.product)

@@ -18,15 +18,16 @@ def shared_root(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's checkpoint location (spark.checkpoint.dir).
 
     Jobs store their tables there because every executor can reach it. The
-    setting is read from the session; it is an error when it is unset.
+    setting is read from the session. Only when it is unset does the session
+    get one, inside its warehouse folder, where tables go anyway.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for their tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        base = warehouse.rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     return os.path.join(base, *parts) if parts else base
 
 
