@@ -1,7 +1,7 @@
 """Checks that the split and the unpivot kept rows and values.
 
 Each figure is an aggregate over one table; the one-row results are combined
-with a cross join of single-row frames, so no data moves besides the partial
+as scalar subqueries of a single row, so no data moves besides the partial
 aggregates. The checks report; they never fail a job.
 """
 
@@ -15,8 +15,17 @@ from pyspark.sql import functions as F
 from shelfscope.schema import COUNTRY_COLUMNS, WIDE_AMOUNT
 
 
-def _one_row(*frames: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.crossJoin(b), frames)
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Columns of several one-row aggregates side by side in one row.
+
+    Each aggregate becomes an uncorrelated scalar subquery, evaluated once;
+    no join is planned.
+    """
+    cols = []
+    for f in frames:
+        packed = f.select(F.struct(*f.columns).alias("s")).scalar()
+        cols += [packed[c].alias(c) for c in f.columns]
+    return frames[0].sparkSession.range(1).select(*cols)
 
 
 def wide_total(df: DataFrame, columns: list[str] = COUNTRY_COLUMNS) -> F.Column:
@@ -43,7 +52,7 @@ def model_reconciliation(wide: DataFrame, norm: DataFrame, fact: DataFrame, sep:
         .alias("total_sales_long"),
     )
     grain = grain_violations(fact).agg(F.count(F.lit(1)).alias("grain_violation_keys"))
-    return _one_row(before, after, long, grain).select(
+    return one_row(before, after, long, grain).select(
         "rows_before",
         "rows_after",
         "residual_rows",

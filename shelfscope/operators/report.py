@@ -85,11 +85,10 @@ def hierarchy_rollup(
 def country_share(fact: DataFrame, threshold: float = 90) -> DataFrame:
     """Each country's share of the raw total over all periods."""
     per_country = fact.groupBy("country").agg(F.sum("sales_amount").cast(AMOUNT).alias("sales"))
-    total = fact.agg(F.sum("sales_amount").cast(T.DecimalType(38, 2)).alias("_total"))
-    pct = share_pct(F.col("sales"), F.col("_total"))
+    total = fact.agg(F.sum("sales_amount").cast(T.DecimalType(38, 2))).scalar()
+    pct = share_pct(F.col("sales"), total)
     return (
-        per_country.crossJoin(total)
-        .withColumn("share_pct", pct)
+        per_country.withColumn("share_pct", pct)
         .withColumn("dominant", F.coalesce(F.col("share_pct") > threshold, F.lit(False)))
         .select("country", "sales", "share_pct", "dominant")
     )

@@ -115,7 +115,7 @@ def audit_counts(wide: DataFrame, labels: tuple[str, str] = ("M-1", "M")) -> Dat
         figures.append(dups.agg(F.count_if(month == label).alias(f"duplicate_key_groups|{tag}")))
         figures.append(fd.agg(F.count_if(month == label).alias(f"fd_violation_skus|{tag}")))
     figures.append(drift.agg(F.count(F.lit(1)).alias("drift_skus|all")))
-    row = reduce(lambda a, b: a.crossJoin(b), figures)
+    row = reconcile.one_row(*figures)
     long = row.unpivot([], row.columns, "_key", "value")
     back = {label.replace("-", "_"): label for label in labels}
     back["all"] = "all"

@@ -66,5 +66,9 @@ FX_SCHEMA = T.StructType(
     ]
 )
 
+# First and last month that the delivered feed spans.
+FEED_FIRST_PERIOD = "2025-01"
+FEED_LAST_PERIOD = "2026-12"
+
 # Canonical stacked layout of the two staged months.
 WIDE_COLUMNS: list[str] = ["month_order", "month_label"] + TEXT_COLUMNS + COUNTRY_COLUMNS
