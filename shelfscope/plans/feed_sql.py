@@ -473,3 +473,21 @@ per_variant AS (
 )
 SELECT canonical, list_sort(list(sku)) AS variants, CAST(count(*) AS INTEGER) AS n_variants, CAST(sum(n) AS BIGINT) AS rows
 FROM per_variant GROUP BY canonical HAVING count(*) >= 2"""
+
+STREAM_ANOMALY_ALERTS_SQL = FEED_BASE_SQL + "SELECT * FROM comparison WHERE anomaly_flag <> 'Stable'"
+
+STREAM_DEDUP_LINES_SQL = "SELECT DISTINCT * FROM snapshot_feed"
+
+STREAM_LATE_FILES_SQL = """
+SELECT file_id, division, period, file_name,
+       CAST(regexp_extract(file_name, '.*_v([0-9]+)', 1) AS INTEGER) AS version, landed_at,
+       count(DISTINCT line_no) AS lines,
+       CAST(date_diff('day', CAST(period || '-01' AS DATE) + INTERVAL 1 MONTH, CAST(landed_at AS DATE)) AS INTEGER) AS days_after,
+       date_diff('day', CAST(period || '-01' AS DATE) + INTERVAL 1 MONTH, CAST(landed_at AS DATE)) > 10 AS late
+FROM snapshot_feed GROUP BY file_id, division, period, file_name, landed_at"""
+
+STREAM_DIVISION_TOTALS_SQL = FEED_BASE_SQL + """
+SELECT f.division, f.period, f.country, CAST(sum(f.sales_amount) AS DECIMAL(38,2)) AS total, count(*) AS rows,
+       any_value(r.file_id) AS source_file_id
+FROM fact f JOIN ranked r ON r.division = f.division AND r.period = f.period AND r.version_rank = 1
+GROUP BY f.division, f.period, f.country"""

@@ -58,11 +58,11 @@ def write_table(
 
 
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
-    """Scan a stored table, keeping the column order of ``like`` when given."""
-    df = spark.read.parquet(path)
-    if like is not None:
-        df = df.select(*like.columns)
-    return df
+    """Scan a stored table, with the schema and column order of ``like`` when
+    given (a partitioned write of no rows leaves no file to read one from)."""
+    if like is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -70,3 +70,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the caller created earlier in this run."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
