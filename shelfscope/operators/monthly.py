@@ -420,3 +420,34 @@ def hierarchy_rollup(fact: DataFrame, product: DataFrame) -> DataFrame:
         .agg(F.sum("sales").cast(WIDE_AMOUNT).alias("sales"), level.cast("int").alias("level"))
         .select(*base, *HIERARCHY, "level", "sales")
     )
+
+
+def sales_anomaly_model(fact: DataFrame, min_months: int = 6, limit: float = 3.5) -> DataFrame:
+    """Score each month of a SKU and country against the pair's own normal.
+
+    The model of a pair is the median of its monthly sales (the expected
+    month) and the median absolute deviation from it, scaled by 1.4826 so
+    that it estimates a standard deviation for normal data. Both are robust:
+    a few extreme months do not move them, unlike a mean and a fixed
+    percentage. ``score`` is the robust z-score of the month; pairs with
+    fewer than ``min_months`` months with sales get no model. A month is an
+    anomaly when its score exceeds ``limit`` in size; a constant pair (zero
+    deviation) flags every month that differs from its median.
+
+    Monthly sums come first, so each pair contributes at most one row per
+    month to the two small aggregations that fit the model.
+    """
+    monthly = monthly_sales(fact).where(F.col("sales").isNotNull()).withColumn("x", F.col("sales").cast("double"))
+    center = monthly.groupBy("sku", "country").agg(
+        F.median("x").alias("expected"), F.count(F.lit(1)).alias("months")
+    ).where(F.col("months") >= min_months)
+    dev = monthly.join(center, ["sku", "country"]).withColumn("_d", F.abs(F.col("x") - F.col("expected")))
+    spread = dev.groupBy("sku", "country").agg((F.median("_d") * 1.4826).alias("scale"))
+    scored = dev.join(spread, ["sku", "country"])
+    diff = F.col("x") - F.col("expected")
+    score = F.when(F.col("scale") > 0, diff / F.col("scale"))
+    anomaly = F.when(F.col("scale") > 0, F.abs(diff / F.col("scale")) > limit).otherwise(diff != 0)
+    return scored.select(
+        "sku", "country", "period", "sales", "expected", "scale",
+        score.alias("score"), anomaly.alias("is_anomaly"),
+    )

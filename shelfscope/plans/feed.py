@@ -281,6 +281,10 @@ def sales_outliers_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.sales_outliers(_model(spark, data_dir).fact)
 
 
+def anomaly_model_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.sales_anomaly_model(_model(spark, data_dir).fact)
+
+
 def name_drift_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.name_drift_timeline(_model(spark, data_dir).tokens)
 
