@@ -99,10 +99,15 @@ def feed_ingest_job(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame
     """Store the curated feed and its quarantine, both partitioned by period
     and division, replacing any earlier run. Returns the stored curated rows."""
     model = FeedModel(raw)
-    write_table(model.quarantined, os.path.join(root, "quarantine"), ["period", "division"])
-    return write_table(model.curated, os.path.join(root, "curated"), ["period", "division"]).select(
-        *feed.CURATED_COLUMNS
-    )
+    # Both tables come from the same deduplicated lines; the cache saves the
+    # second pass and is rebuilt from the source if an executor is lost.
+    model.lines.persist()
+    try:
+        write_table(model.quarantined, os.path.join(root, "quarantine"), ["period", "division"])
+        curated = write_table(model.curated, os.path.join(root, "curated"), ["period", "division"])
+    finally:
+        model.lines.unpersist()
+    return curated.select(*feed.CURATED_COLUMNS)
 
 
 def feed_model_job(spark: SparkSession, raw: DataFrame, root: str) -> dict[str, DataFrame]:
@@ -214,8 +219,13 @@ def snapshot_export_of_dir(spark: SparkSession, data_dir: str, period: str = "20
 
 
 def star_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the token rows once, then build the star view from that table:
+    the hot-code count, the dimension and both join branches all scan it."""
     m = _model(spark, data_dir)
-    return write_table(m.star, os.path.join(_root(spark), "star_view"), ["period"]).select(*m.star.columns)
+    root = _root(spark)
+    tokens = write_table(m.tokens, os.path.join(root, "tokens"), ["period"])
+    star = star_view(tokens, feed.feed_dim_product(tokens))
+    return write_table(star, os.path.join(root, "star_view"), ["period"]).select(*star.columns)
 
 
 def top_products_of_dir(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

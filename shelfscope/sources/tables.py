@@ -48,6 +48,11 @@ def write_table(
     is how a newer file replaces its own division and month and nothing else.
     """
     spark = df.sparkSession
+    if partition_by:
+        # Rows of one partition value meet in few tasks, so each folder gets
+        # few files; adaptive execution splits a value that holds too many
+        # rows and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -132,9 +132,9 @@ def apply_batch(store: FeedStore, rows: DataFrame, batch_id: int) -> None:
         ("fact", feed.feed_fact(tokens)),
         ("dim_parts", dim_parts(tokens)),
     ):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SLICE).parquet(
-            store.path(name)
-        )
+        df.hint("rebalance", *SLICE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            *SLICE
+        ).parquet(store.path(name))
     # The file record goes last: a file counts as processed only once every
     # table holds it, so a stop before this line replays the whole batch.
     batch_files.write.mode("overwrite").parquet(os.path.join(store.path("files"), f"batch={batch_id}"))
