@@ -35,11 +35,13 @@ def cell_tokens(cells: DataFrame, column: str = "sku") -> DataFrame:
     ).distinct()
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame) -> DataFrame:
     """Component of every code in a (group, sku) membership table.
 
     Returns (sku, component) with component the smallest code of the
-    component in binary order.
+    component in binary order. Rounds run until no label changes: labels only
+    decrease and always name a code of the same component, so the loop ends,
+    and when it ends every component carries its smallest code.
     """
     shared_root(memberships.sparkSession)
     edges = memberships.select("group", "sku").distinct()
@@ -50,7 +52,7 @@ def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataF
         "left_semi",
     ).checkpoint()
     labels = linking.select("sku").distinct().withColumn("label", F.col("sku")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         group_label = linking.join(labels, "sku").groupBy("group").agg(F.min("label").alias("glabel"))
         new_labels = (
             linking.join(group_label, "group")

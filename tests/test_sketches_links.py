@@ -104,3 +104,42 @@ def test_identity_groups_spellings_and_bundles(spark, small_dir):
         canon[sku.strip().upper()].add(ident[sku].product_id)
     assert all(len(p) == 1 for p in canon.values())
     assert "000000" not in ident
+
+
+def test_components_of_long_chain_and_odd_rows(spark):
+    """A chain of linked codes needs one round per hop; the answer must still
+    be whole. Odd rows: a group with one code, a repeated membership, and a
+    code that only ever appears alone."""
+    from shelfscope.operators.links import connected_components
+
+    chain = [(f"g{i:02d}", f"C{i:02d}") for i in range(24)] + [(f"g{i:02d}", f"C{i + 1:02d}") for i in range(24)]
+    odd = [("solo", "LONE"), ("g00", "C00"), ("pair", "X2"), ("pair", "X1"), ("pair", "X1")]
+    rows = chain + odd
+    got = dict(
+        (r["sku"], r["component"])
+        for r in connected_components(spark.createDataFrame(rows, "group string, sku string")).collect()
+    )
+
+    parent: dict[str, str] = {}
+
+    def find(x: str) -> str:
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    by_group = defaultdict(list)
+    for g, s in rows:
+        by_group[g].append(s)
+        find(s)
+    for members in by_group.values():
+        for s in members[1:]:
+            a, b = find(members[0]), find(s)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    smallest: dict[str, str] = {}
+    for s in parent:
+        r = find(s)
+        smallest[r] = min(smallest.get(r, s), s)
+    want = {s: smallest[find(s)] for s in parent}
+    assert got == want
+    assert got["C24"] == "C00" and got["LONE"] == "LONE" and got["X2"] == "X1"
