@@ -123,28 +123,41 @@ def product_identity(cells: DataFrame, named_tokens: DataFrame) -> DataFrame:
     by_cell = cell_tokens(cells).where(real).select(F.concat(F.lit("cell:"), F.col("cell")).alias("group"), "sku")
     by_spelling = by_cell.select(F.concat(F.lit("code:"), canonical_code(F.col("sku"))).alias("group"), "sku")
     comps = connected_components(by_cell.unionByName(by_spelling))
-    sized = with_component_size(comps)
-    names = (
-        named_tokens.where(real)
-        .groupBy("sku")
-        .agg(
-            F.min("period").alias("first_period"),
-            F.max("period").alias("last_period"),
-            F.collect_set(F.when(F.col("name").isNotNull(), F.col("name"))).alias("_names"),
-        )
+    # Stored once: every later step reads the sized components.
+    sized = with_component_size(comps).checkpoint()
+    named = named_tokens.where(real)
+    spans = named.groupBy("sku").agg(
+        F.min("period").alias("first_period"), F.max("period").alias("last_period")
+    )
+    # Distinct (code, name) pairs first, so the normalization runs once per
+    # pair and no group ever holds more than one row per pair.
+    sku_names = (
+        named.where(F.col("name").isNotNull())
+        .select("sku", "name")
+        .distinct()
+        .select("sku", normal_text(F.col("name")).alias("name"))
+    )
+    members = sized.select("sku", "component")
+    name_counts = (
+        members.join(sku_names, "sku")
+        .select("component", "name")
+        .where(F.col("name").isNotNull())
+        .distinct()
+        .groupBy("component")
+        .agg(F.count(F.lit(1)).alias("names"))
     )
     per_product = (
-        sized.join(names, "sku", "left")
-        .select("component", "first_period", "last_period", F.explode_outer("_names").alias("name"))
-        .withColumn("name", normal_text(F.col("name")))
+        members.join(spans, "sku", "left")
         .groupBy("component")
-        .agg(
-            F.count_distinct("name").alias("names"),
-            F.min("first_period").alias("first_period"),
-            F.max("last_period").alias("last_period"),
-        )
+        .agg(F.min("first_period").alias("first_period"), F.max("last_period").alias("last_period"))
+        .join(name_counts, "component", "left")
+        .select("component", F.coalesce(F.col("names"), F.lit(0)).alias("names"), "first_period", "last_period")
     )
-    return sized.join(per_product, "component", "left").select(
+    # A component may hold a large share of all codes; its row joins through
+    # a bounded broadcast instead of drawing all its codes to one task.
+    sizes = sized.select("component", "component_size").distinct()
+    hot = hot_keys(sizes, "component", "component_size", 0.001)
+    return join_split_hot(sized, per_product, "component", hot, "left").select(
         "sku",
         F.col("component").alias("product_id"),
         F.col("component_size").cast("bigint").alias("codes"),
