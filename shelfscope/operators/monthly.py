@@ -435,15 +435,19 @@ def sales_anomaly_model(fact: DataFrame, min_months: int = 6, limit: float = 3.5
     deviation) flags every month that differs from its median.
 
     Monthly sums come first, so each pair contributes at most one row per
-    month to the two small aggregations that fit the model.
+    month. The monthly table is shuffled once by pair; the count, both
+    medians and the scores are windows over that one partitioning.
     """
+    pair = Window.partitionBy("sku", "country")
     monthly = monthly_sales(fact).where(F.col("sales").isNotNull()).withColumn("x", F.col("sales").cast("double"))
-    center = monthly.groupBy("sku", "country").agg(
-        F.median("x").alias("expected"), F.count(F.lit(1)).alias("months")
-    ).where(F.col("months") >= min_months)
-    dev = monthly.join(center, ["sku", "country"]).withColumn("_d", F.abs(F.col("x") - F.col("expected")))
-    spread = dev.groupBy("sku", "country").agg((F.median("_d") * 1.4826).alias("scale"))
-    scored = dev.join(spread, ["sku", "country"])
+    centered = (
+        monthly.withColumn("months", F.count(F.lit(1)).over(pair))
+        .where(F.col("months") >= min_months)
+        .withColumn("expected", F.median("x").over(pair))
+    )
+    scored = centered.withColumn(
+        "scale", F.median(F.abs(F.col("x") - F.col("expected"))).over(pair) * 1.4826
+    )
     diff = F.col("x") - F.col("expected")
     score = F.when(F.col("scale") > 0, diff / F.col("scale"))
     anomaly = F.when(F.col("scale") > 0, F.abs(diff / F.col("scale")) > limit).otherwise(diff != 0)
