@@ -41,7 +41,7 @@ def _power_table(base: int, size: int) -> np.ndarray:
         table = np.full(max(size, BLOCK_BYTES + 1), base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        _powers[base] = table if size <= 4 * BLOCK_BYTES else None
+        _powers[base] = table if size <= 8 * BLOCK_BYTES else None
     return table[:size]
 
 
