@@ -80,7 +80,8 @@ class Encoder:
         to_byte = _printable_bytes()
         ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.n_ids = max(ranks.values()) + 1
+        self._bytes = np.zeros(self.n_ids, np.int64)
         self._bytes[list(ranks.values())] = list(map(len, ranks))
 
     def _whole(self, data: np.ndarray) -> np.ndarray:
