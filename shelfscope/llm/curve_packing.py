@@ -27,7 +27,11 @@ END_ID = 1
 DIMENSIONS = 3
 BITS = 16  #: of each coordinate in a key
 
-_encoder = functools.lru_cache(maxsize=2)(Encoder)
+
+@functools.lru_cache(maxsize=2)
+def _encoder(path: str) -> Encoder:
+    """The encoder of a tokenizer file, kept for a worker's later batches."""
+    return Encoder(path)
 
 
 @functools.lru_cache(maxsize=1)
