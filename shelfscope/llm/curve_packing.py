@@ -68,8 +68,9 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _encoded(tokenizer: str, text: F.Column) -> F.Column:
-    """Token ids with the closing one as little-endian 32-bit integers, their
-    number, and the text's place on the curve."""
+    """Token ids with the closing one as little-endian integers of 16 bits, or
+    32 if the vocabulary needs them, their number, and the text's place on the
+    curve."""
     kind = T.StructType(
         [T.StructField("ids", T.BinaryType()), T.StructField("doc_tokens", T.LongType()), T.StructField("key", T.LongType())]
     )
@@ -78,10 +79,11 @@ def _encoded(tokenizer: str, text: F.Column) -> F.Column:
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(tokenizer)
         towards = _vectors(encoder.n_ids)
+        width = "<u2" if encoder.n_ids <= 1 << 16 else "<u4"
         ids, sizes, points = [], [], []
         for own in encoder.encode(texts):
             points.append(np.bincount(own).astype(np.float32) @ towards[: own.max() + 1] if len(own) else np.zeros(DIMENSIONS))
-            ids.append(np.append(own, END_ID).astype("<u4").tobytes())
+            ids.append(np.append(own, END_ID).astype(width).tobytes())
             sizes.append(len(own) + 1)
         points = np.array(points).reshape(-1, DIMENSIONS)
         points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
@@ -105,15 +107,18 @@ _PIECE = ("start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 @F.arrow_udf(T.StructType([T.StructField(c, T.ArrayType(T.LongType())) for c in _PIECE]))
-def pieces(ids: pa.Array, position: pa.Array) -> pa.Array:
-    """Cut ids that begin at a position of the whole stream where sequences end."""
+def pieces(ids: pa.Array, sizes: pa.Array, position: pa.Array) -> pa.Array:
+    """Cut ids that begin at a position of the whole stream where sequences end.
+
+    The checksum is that of the piece's ids as little-endian 32-bit integers.
+    """
     columns, offsets = {c: [] for c in _PIECE}, [0]
-    for own, at in zip(ids, position.to_pylist()):
-        data = memoryview(own.as_buffer())
-        n = len(data) // 4
+    for own, n, at in zip(ids, sizes.to_pylist(), position.to_pylist()):
+        own = own.as_buffer()
+        data = np.frombuffer(own, f"<u{own.size // n}").astype("<u4")
         cuts = [0, *range(SEQUENCE - at % SEQUENCE, n, SEQUENCE), n]
         for lo, hi in zip(cuts, cuts[1:]):
-            row = (lo, hi - lo, zlib.crc32(data[4 * lo : 4 * hi]), (at + lo) // SEQUENCE, (at + lo) % SEQUENCE)
+            row = (lo, hi - lo, zlib.crc32(data[lo:hi]), (at + lo) // SEQUENCE, (at + lo) % SEQUENCE)
             for c, value in zip(_PIECE, row):
                 columns[c].append(value)
         offsets.append(len(columns["start"]))
@@ -156,7 +161,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     ``sequence_id`` and ``offset`` where it lies. An empty table gives none.
     """
     return laid_out(docs, tokenizer, id_col, text_col).select(
-        id_col, "doc_tokens", pieces("ids", "position").alias("_p")
+        id_col, "doc_tokens", pieces("ids", "doc_tokens", "position").alias("_p")
     ).select(id_col, "doc_tokens", F.inline(F.arrays_zip(*[f"_p.{c}" for c in _PIECE])))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from shelfscope.llm.bytes import blocks, mix, shingle_sets, windows, words
 from shelfscope.llm.components import components
-from shelfscope.llm.scratch import small, stored
+from shelfscope.llm.scratch import small, stored, tidy
 
 SHINGLE = 5
 WEIGHT_BITS = 16
@@ -57,6 +57,24 @@ def _shingle_weights(docs: DataFrame, text_col: str) -> np.ndarray:
     return weights
 
 
+def _profile(hashes: np.ndarray) -> bytes:
+    """How many of a set's shingles fall into each of a power of two of cells,
+    two to four on average."""
+    cells = 1 << max(0, len(hashes).bit_length() - 2)
+    return np.bincount((hashes & np.uint64(cells - 1)).astype(np.int64), minlength=cells).astype(np.uint16).tobytes()
+
+
+@F.arrow_udf(T.LongType())
+def shared_at_most(a: pa.Array, b: pa.Array) -> pa.Array:
+    """A bound on the shingles that two sets share, from their profiles."""
+    bounds = []
+    for x, y in zip(a, b):
+        x, y = (np.frombuffer(p.as_buffer(), np.uint16) for p in (x, y))
+        cells = min(len(x), len(y))
+        bounds.append(int(np.minimum(x.reshape(-1, cells).sum(axis=0), y.reshape(-1, cells).sum(axis=0)).sum()))
+    return pa.array(bounds, pa.int64())
+
+
 def _prefixes(weights: np.ndarray, similarity: float):
     """A function from texts to set size, set digest, and prefix shingles."""
     rank = np.argsort(np.argsort(weights, kind="stable")).astype(np.uint64)
@@ -65,12 +83,13 @@ def _prefixes(weights: np.ndarray, similarity: float):
             T.StructField("n_shingles", T.LongType()),
             T.StructField("digest", T.StringType()),
             T.StructField("prefix", T.ArrayType(T.LongType())),
+            T.StructField("profile", T.BinaryType()),
         ]
     )
 
     @F.arrow_udf(kind)
     def prefixes(texts: pa.Array) -> pa.Array:
-        sizes, digests, found, offsets = [], [], [np.zeros(0, np.int64)], [0]
+        sizes, digests, found, profiles, offsets = [], [], [np.zeros(0, np.int64)], [], [0]
         for block in blocks(texts):
             hashes, first = shingle_sets(block, SHINGLE)
             bucket = (hashes >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
@@ -85,8 +104,9 @@ def _prefixes(weights: np.ndarray, similarity: float):
                 keep = n - int(np.ceil(similarity * n - 1e-9)) + 1 if n else 0
                 found.append(own[:keep].view(np.int64))
                 offsets.append(offsets[-1] + keep)
+                profiles.append(_profile(hashes[lo:hi]))
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found)))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), lists], kind.names)
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), lists, pa.array(profiles, pa.binary())], kind.names)
 
     return prefixes
 
@@ -112,12 +132,27 @@ def shingle_overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (both, either)], ["both", "either"])
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _of(table: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of a table whose first column is in one of the pairs (a, b)."""
+    wanted = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct()
+    return table.join(small(stored(wanted)), "_id", "left_semi")
+
+
+def _linked(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs (a, b) whose texts overlap enough."""
+    pairs = stored(pairs.where("a != b"))
+    near = _of(profiles, pairs)
+    bound = shared_at_most("_profile_a", "_profile_b")
+    pairs = stored(
+        pairs.join(near.toDF("a", "_n_a", "_profile_a"), "a")
+        .join(near.toDF("b", "_n_b", "_profile_b"), "b")
+        .where((1 + similarity) * bound >= similarity * (F.col("_n_a") + F.col("_n_b")))
+        .select("a", "b")
+    )
+    near = _of(texts, pairs)
     return stored(
-        pairs.where("a != b")
-        .join(texts.toDF("a", "_text_a"), "a")
-        .join(texts.toDF("b", "_text_b"), "b")
+        pairs.join(near.toDF("a", "_text_a"), "a")
+        .join(near.toDF("b", "_text_b"), "b")
         .select("a", "b", shingle_overlap("_text_a", "_text_b").alias("_o"))
         .where(F.col("_o.both") >= similarity * F.col("_o.either"))
         .select("a", "b")
@@ -176,6 +211,7 @@ def _all_pairs_left(entries: DataFrame, sets: DataFrame, similarity: float) -> D
     )
 
 
+@tidy
 def group_similar(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.75
 ) -> DataFrame:
@@ -207,10 +243,9 @@ def group_similar(
     )
     index = stored(entries.join(shared.select("shingle"), "shingle").select(*inner.columns).unionByName(inner).distinct())
 
-    wanted = stored(sets.join(index.select("group").distinct(), "group", "left_semi").select(F.col("doc").alias("_id")))
-    texts = stored(docs.join(small(wanted), "_id", "left_semi"))
-
-    links = _linked(sets.join(crowded, "group").select("a", F.col("doc").alias("b")), texts, similarity)
+    profiles = sized.select("_id", "n_shingles", "profile")
+    
+    links = _linked(sets.join(crowded, "group").select("a", F.col("doc").alias("b")), profiles, docs, similarity)
     gaining = True
     while True:
         sets_now = _with_components(sets, links)
@@ -225,10 +260,10 @@ def group_similar(
             .groupBy(F.col("doc").alias("a"))
             .agg(F.max_by("other", F.struct("count", "other")).alias("b"))
         )
-        more = _linked(nearest, texts, similarity)
+        more = _linked(nearest, profiles, docs, similarity)
         links = links.unionByName(more)
         gaining = 10 * more.count() >= nearest.count()
-    links = links.unionByName(_linked(_all_pairs_left(still, sets_now, similarity), texts, similarity))
+    links = links.unionByName(_linked(_all_pairs_left(still, sets_now, similarity), profiles, docs, similarity))
 
     named = _with_components(sets, links).groupBy("digest").agg(F.min("component").alias("component"))
     return (

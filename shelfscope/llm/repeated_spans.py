@@ -8,7 +8,7 @@ needs no further one.
 Of each ``DEPTH``-byte string only one position goes into the first pass: that
 of its ``DIGIT`` bytes with the smallest hash. Equal strings have it at the same
 place, and strings that lie close together share it, so one row stands for a
-run of strings (about one row to 35 bytes).
+run of strings (about one row to 31 bytes).
 
 1. Runs are grouped by those ``DIGIT`` bytes; runs alone in their group go.
 2. Runs with equal bytes throughout are repetitions of the first of them.
@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.llm.bytes import blocks, range_hashes
-from shelfscope.llm.scratch import stored
+from shelfscope.llm.scratch import small, stored, tidy
 
 DEPTH = 100
-DIGIT = 32
+DIGIT = 40
 
 _RUN = ("digit", "all", "first", "last")
 
@@ -145,6 +145,7 @@ def cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], _CUT.names)
 
 
+@tidy
 def repeated_ranges(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, starts, ends): byte ranges of each document that occur earlier."""
     docs = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
@@ -152,7 +153,7 @@ def repeated_ranges(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         docs.select("_id", string_runs("_text").alias("_r")).select("_id", F.inline(F.arrays_zip(*[f"_r.{c}" for c in _RUN])))
     )
     often = runs.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digit")
-    runs = stored(runs.join(often, "digit"))
+    runs = stored(runs.join(small(stored(often)), "digit"))
     place = F.struct(F.col("_id"), F.col("first"))
     firsts = stored(runs.groupBy("digit", "all").agg(F.min(F.struct("_id", "first", "last")).alias("earliest")))
     again = (

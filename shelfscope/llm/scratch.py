@@ -3,7 +3,9 @@ counted first."""
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +33,39 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{_run_folder(spark)}/table-{uuid.uuid4().hex}"
+    if _open_steps:
+        _open_steps[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: For each running ``tidy`` function, the tables that it has stored so far.
+_open_steps: list[list[str]] = []
+
+
+def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store a function's result and delete the tables it stored on the way."""
+
+    @functools.wraps(step)
+    def run(*args, **options) -> DataFrame:
+        made: list[str] = []
+        _open_steps.append(made)
+        try:
+            result = stored(step(*args, **options))
+        finally:
+            _open_steps.pop()
+        kept = made.pop()
+        if _open_steps:
+            _open_steps[-1].append(kept)
+        jvm, conf = result.sparkSession._jvm, result.sparkSession.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+        return result
+
+    return run
+
+
 def small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark a narrow, stored table for broadcast if it has few enough rows.
 
