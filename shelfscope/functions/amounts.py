@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from shelfscope.schema import AMOUNT
 
 # Decimal numeral: sign, digits with an optional fraction, optional exponent.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_blank_cell(c: Column) -> Column:

@@ -1,14 +1,9 @@
-"""Fast dashboard figures from sketches, with exact answers where the error
-bound demands them.
-
-Distinct SKUs use HyperLogLog++ (``approx_count_distinct``); groups whose
-estimate is small are recounted exactly, because a sketch cannot promise an
-exact answer for small sets. The recount only touches rows of those groups,
-and the groups are (period, country) pairs, so the list that is broadcast to
-find them is bounded by months times countries. Quantiles use Spark's
-Greenwald-Khanna summary (``percentile_approx``), which merges per partition
-and returns values that occur in the data. Heavy codes are counted exactly:
-a grouped count combines map-side and is as cheap as a sketch here.
+"""Fast dashboard figures from sketches.
+
+Distinct SKUs use theta sketches, which are exact for small groups. Quantiles
+use Spark's Greenwald-Khanna summary (``percentile_approx``), which merges per
+partition and returns values that occur in the data. Heavy codes are counted
+exactly: a grouped count combines map-side and is as cheap as a sketch here.
 """
 
 from __future__ import annotations
@@ -17,18 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_skus(fact: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct SKUs with a non-NULL amount per (period, country)."""
-    selling = fact.where(F.col("sales_amount").isNotNull()).select("period", "country", "sku")
-    est = selling.groupBy("period", "country").agg(F.approx_count_distinct("sku", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("period", "country")
-    exact = (
-        selling.join(F.broadcast(small), ["period", "country"], "left_semi")
+def approx_distinct_skus(fact: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct SKUs with a non-NULL amount per (period, country).
+
+    A theta sketch holds up to ``2 ** log_size`` values as they are, so smaller
+    groups are exact, and larger ones are within about 2% at the default.
+    """
+    return (
+        fact.where(F.col("sales_amount").isNotNull())
         .groupBy("period", "country")
-        .agg(F.count_distinct("sku").alias("_exact"))
-    )
-    return est.join(exact, ["period", "country"], "left").select(
-        "period", "country", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("skus_est")
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("sku", log_size)).cast("double").alias("skus_est"))
     )
 
 

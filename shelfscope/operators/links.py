@@ -106,62 +106,48 @@ def sku_variant_groups(tokens: DataFrame) -> DataFrame:
     )
 
 
-def product_identity(cells: DataFrame, named_tokens: DataFrame) -> DataFrame:
-    """Which codes denote one physical product across months and divisions.
-
-    Two codes are the same product when they are spellings of one canonical
-    code (case, surrounding white space) or appear together in a multi-SKU
-    cell; the relation is closed transitively. Placeholder codes (only zeros)
-    stand for unrelated products and link nothing. Renamed records keep their
-    code, so a rename never splits a product; ``names`` counts the distinct
-    names of a product once case, spacing and Unicode form are ignored.
-
-    ``cells`` holds raw SKU cells in ``sku``; ``named_tokens`` holds token
-    rows with ``sku``, ``name`` and ``period``.
+def product_identity(rows: DataFrame) -> DataFrame:
+    """Which records denote one physical product across months and divisions.
+
+    ``rows`` has ``sku`` cells, ``brand``, ``name``, ``category`` and
+    ``period``. Two records are the same product if their codes are spellings
+    of one another (case, surrounding white space), or if brand, category and
+    name are equal once case, spacing and Unicode form are ignored; the
+    relation is closed transitively. A cell with several codes is a bundle: its
+    codes stay products of their own and its name says nothing about them.
+    Placeholder codes (only zeros) say nothing either, so such records go by
+    brand, category and name alone.
+
+    Returns one row for each different record with its ``product_id``, and for
+    the product its number of codes and names and first and last month.
     """
-    real = ~F.col("sku").rlike(PLACEHOLDER_PATTERN)
-    by_cell = cell_tokens(cells).where(real).select(F.concat(F.lit("cell:"), F.col("cell")).alias("group"), "sku")
-    by_spelling = by_cell.select(F.concat(F.lit("code:"), canonical_code(F.col("sku"))).alias("group"), "sku")
-    comps = connected_components(by_cell.unionByName(by_spelling))
-    # Stored once: every later step reads the sized components.
-    sized = with_component_size(comps).checkpoint()
-    named = named_tokens.where(real)
-    spans = named.groupBy("sku").agg(
-        F.min("period").alias("first_period"), F.max("period").alias("last_period")
+    attributes = ["brand", "name", "category"]
+    tokens = F.array_distinct(sku_tokens(F.col("sku")))
+    records = (
+        rows.where(F.trim("sku") != "")
+        .select(F.explode(tokens).alias("sku"), (F.size(tokens) > 1).alias("bundled"), *attributes, "period")
+        .where(F.trim("sku") != "")
+        .groupBy("sku", "bundled", *attributes)
+        .agg(F.min("period").alias("first"), F.max("period").alias("last"))
     )
-    # Distinct (code, name) pairs first, so the normalization runs once per
-    # pair and no group ever holds more than one row per pair.
-    sku_names = (
-        named.where(F.col("name").isNotNull())
-        .select("sku", "name")
-        .distinct()
-        .select("sku", normal_text(F.col("name")).alias("name"))
+    label = F.concat_ws("|", *[F.coalesce(normal_text(F.col(c)), F.lit("")) for c in attributes])
+    placeholder = F.col("code").rlike(PLACEHOLDER_PATTERN)
+    records = (
+        records.withColumn("code", canonical_code(F.col("sku")))
+        .withColumn("label", label)
+        .withColumn("item", F.when(placeholder, F.concat_ws("|", "code", "label")).otherwise(F.col("code")))
+        .checkpoint()
     )
-    members = sized.select("sku", "component")
-    name_counts = (
-        members.join(sku_names, "sku")
-        .select("component", "name")
-        .where(F.col("name").isNotNull())
-        .distinct()
-        .groupBy("component")
-        .agg(F.count(F.lit(1)).alias("names"))
+    by_name = records.where("name IS NOT NULL AND NOT bundled").select(F.concat(F.lit("name:"), "label").alias("group"), "item")
+    alone = records.select(F.concat(F.lit("item:"), "item").alias("group"), "item")
+    found = connected_components(by_name.unionByName(alone).withColumnRenamed("item", "sku"))
+    records = records.join(found.toDF("item", "product_id"), "item").checkpoint()
+    products = records.groupBy("product_id").agg(
+        F.count_distinct("code").alias("codes"),
+        F.count_distinct(F.when(F.col("name").isNotNull(), F.col("label"))).alias("names"),
+        F.min("first").alias("first_period"),
+        F.max("last").alias("last_period"),
     )
-    per_product = (
-        members.join(spans, "sku", "left")
-        .groupBy("component")
-        .agg(F.min("first_period").alias("first_period"), F.max("last_period").alias("last_period"))
-        .join(name_counts, "component", "left")
-        .select("component", F.coalesce(F.col("names"), F.lit(0)).alias("names"), "first_period", "last_period")
-    )
-    # A component may hold a large share of all codes; its row joins through
-    # a bounded broadcast instead of drawing all its codes to one task.
-    sizes = sized.select("component", "component_size").distinct()
-    hot = hot_keys(sizes, "component", "component_size", 0.001)
-    return join_split_hot(sized, per_product, "component", hot, "left").select(
-        "sku",
-        F.col("component").alias("product_id"),
-        F.col("component_size").cast("bigint").alias("codes"),
-        F.col("names").cast("bigint").alias("names"),
-        "first_period",
-        "last_period",
+    return records.select("sku", *attributes, "product_id").distinct().join(products, "product_id").select(
+        "sku", *attributes, "product_id", "codes", "names", "first_period", "last_period"
     )

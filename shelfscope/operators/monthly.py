@@ -339,18 +339,21 @@ def pareto_abc(fact: DataFrame, a_limit: float = 0.8, b_limit: float = 0.95) ->
     group = Window.partitionBy("country", "period")
     order = group.orderBy(F.desc("sales"), F.asc("sku"))
     running = order.rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("sales").over(group).cast("double")
-    cum = F.sum("sales").over(running).cast("double")
+    total = F.sum("sales").over(group)
+    cum = F.sum("sales").over(running)
     ranked = monthly.select(
         "country",
         "period",
         "sku",
         "sales",
         F.row_number().over(order).cast("int").alias("rank"),
-        (cum / total).alias("cum_share"),
-        ((cum - F.col("sales").cast("double")) / total).alias("_before"),
+        (cum.cast("double") / total.cast("double")).alias("cum_share"),
+        # Whole hundredths keep the comparison exact where a share equals a limit.
+        ((cum - F.col("sales")) * 100).alias("_before"),
+        total.alias("_total"),
     )
-    abc = F.when(F.col("_before") < a_limit, "A").when(F.col("_before") < b_limit, "B").otherwise("C")
+    within = lambda limit: F.col("_before") < F.col("_total") * round(100 * limit)
+    abc = F.when(within(a_limit), "A").when(within(b_limit), "B").otherwise("C")
     return ranked.select("country", "period", "sku", "sales", "rank", "cum_share", abc.alias("abc"))
 
 
@@ -430,7 +433,8 @@ def sales_anomaly_model(fact: DataFrame, min_months: int = 6, limit: float = 3.5
     that it estimates a standard deviation for normal data. Both are robust:
     a few extreme months do not move them, unlike a mean and a fixed
     percentage. ``score`` is the robust z-score of the month; pairs with
-    fewer than ``min_months`` months with sales get no model. A month is an
+    fewer than ``min_months`` months with sales get no model, so their months
+    have a NULL score and are no anomalies. A month is an
     anomaly when its score exceeds ``limit`` in size; a constant pair (zero
     deviation) flags every month that differs from its median.
 
@@ -442,8 +446,7 @@ def sales_anomaly_model(fact: DataFrame, min_months: int = 6, limit: float = 3.5
     monthly = monthly_sales(fact).where(F.col("sales").isNotNull()).withColumn("x", F.col("sales").cast("double"))
     centered = (
         monthly.withColumn("months", F.count(F.lit(1)).over(pair))
-        .where(F.col("months") >= min_months)
-        .withColumn("expected", F.median("x").over(pair))
+        .withColumn("expected", F.when(F.col("months") >= min_months, F.median("x").over(pair)))
     )
     scored = centered.withColumn(
         "scale", F.median(F.abs(F.col("x") - F.col("expected"))).over(pair) * 1.4826
@@ -453,5 +456,5 @@ def sales_anomaly_model(fact: DataFrame, min_months: int = 6, limit: float = 3.5
     anomaly = F.when(F.col("scale") > 0, F.abs(diff / F.col("scale")) > limit).otherwise(diff != 0)
     return scored.select(
         "sku", "country", "period", "sales", "expected", "scale",
-        score.alias("score"), anomaly.alias("is_anomaly"),
+        score.alias("score"), F.coalesce(anomaly, F.lit(False)).alias("is_anomaly"),
     )

@@ -19,7 +19,7 @@ from shelfscope.operators import audit as staged_audit
 from shelfscope.plans.staged import StagedModel
 from shelfscope.schema import COUNTRIES
 from shelfscope.sources.readers import read_feed, read_fx
-from shelfscope.sources.tables import shared_root, write_table
+from shelfscope.sources.tables import source_root, write_table
 
 # The star view splits off codes holding more than this share of token rows.
 HOT_SHARE = 0.001
@@ -121,8 +121,8 @@ def feed_model_job(spark: SparkSession, raw: DataFrame, root: str) -> dict[str,
     return out
 
 
-def _root(spark: SparkSession, name: str = "feed") -> str:
-    return shared_root(spark, "shelfscope", name)
+def _root(spark: SparkSession, data_dir: str) -> str:
+    return source_root(spark, "feed", data_dir)
 
 
 def _model(spark: SparkSession, data_dir: str) -> FeedModel:
@@ -132,7 +132,7 @@ def _model(spark: SparkSession, data_dir: str) -> FeedModel:
 # Query functions of (spark, data_dir).
 
 def run_feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_ingest_job(spark, read_feed(spark, data_dir), _root(spark))
+    return feed_ingest_job(spark, read_feed(spark, data_dir), _root(spark, data_dir))
 
 
 def quarantine_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,17 +149,17 @@ def version_changes_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return write_table(m.fact, os.path.join(_root(spark), "fact_sales"), ["period"]).select(*feed.FACT_COLUMNS)
+    return write_table(m.fact, os.path.join(_root(spark, data_dir), "fact_sales"), ["period"]).select(*feed.FACT_COLUMNS)
 
 
 def dim_product_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return write_table(m.product, os.path.join(_root(spark), "dim_product"))
+    return write_table(m.product, os.path.join(_root(spark, data_dir), "dim_product"))
 
 
 def dim_product_history_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return write_table(feed.dim_product_history(m.tokens), os.path.join(_root(spark), "dim_product_history"))
+    return write_table(feed.dim_product_history(m.tokens), os.path.join(_root(spark, data_dir), "dim_product_history"))
 
 
 def coverage_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +212,7 @@ def snapshot_export_of_dir(spark: SparkSession, data_dir: str, period: str = "20
     """Cut ``period`` and the month before into the staged layout, store the
     two months as separate tables and return both, labelled."""
     prev, curr = feed.period_snapshot(_model(spark, data_dir).curated, period)
-    root = os.path.join(_root(spark), "export", period)
+    root = os.path.join(_root(spark, data_dir), "export", period)
     a = write_table(prev, os.path.join(root, "snapshot_prev"))
     b = write_table(curr, os.path.join(root, "snapshot_curr"))
     return a.unionByName(b)
@@ -222,7 +222,7 @@ def star_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the token rows once, then build the star view from that table:
     the hot-code count, the dimension and both join branches all scan it."""
     m = _model(spark, data_dir)
-    root = _root(spark)
+    root = _root(spark, data_dir)
     tokens = write_table(m.tokens, os.path.join(root, "tokens"), ["period"])
     star = star_view(tokens, feed.feed_dim_product(tokens))
     return write_table(star, os.path.join(root, "star_view"), ["period"]).select(*star.columns)
@@ -249,7 +249,7 @@ def category_mix_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_comparison_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     comp = _model(spark, data_dir).comparison
-    return write_table(comp, os.path.join(_root(spark), "monthly_comparison"), ["period"]).select(*comp.columns)
+    return write_table(comp, os.path.join(_root(spark, data_dir), "monthly_comparison"), ["period"]).select(*comp.columns)
 
 
 def monthly_anomaly_counts_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +323,7 @@ def _usd(spark: SparkSession, data_dir: str, m: FeedModel) -> DataFrame:
 
 def sales_usd_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     usd = _usd(spark, data_dir, _model(spark, data_dir))
-    return write_table(usd, os.path.join(_root(spark), "sales_usd"), ["period"]).select(*usd.columns)
+    return write_table(usd, os.path.join(_root(spark, data_dir), "sales_usd"), ["period"]).select(*usd.columns)
 
 
 def country_share_usd_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,5 +368,7 @@ def variant_groups_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    named = _model(spark, data_dir).tokens.select("sku", "name", "period")
-    return links.product_identity(_all_cells(spark, data_dir), named)
+    columns = ["sku", "brand", "name", "category"]
+    feed_rows = _model(spark, data_dir).curated.select(*columns, "period")
+    staged_rows = StagedModel.from_dir(spark, data_dir).wide.select(*columns, F.lit(None).cast("string").alias("period"))
+    return links.product_identity(feed_rows.unionByName(staged_rows))
\ No newline at end of file

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import audit, compare, reconcile, report, staged
 from shelfscope.sources.readers import read_staged_pair
-from shelfscope.sources.tables import write_table
+from shelfscope.sources.tables import source_root, write_table
 
 
 class StagedModel:
@@ -173,36 +173,34 @@ def _model(spark: SparkSession, data_dir: str) -> StagedModel:
     return StagedModel.from_dir(spark, data_dir)
 
 
-def _job_root(spark: SparkSession, name: str) -> str:
-    from shelfscope.sources.tables import shared_root
-
-    return shared_root(spark, "shelfscope", name)
+def _job_root(spark: SparkSession, data_dir: str) -> str:
+    return source_root(spark, "staged", data_dir)
 
 
 def run_snapshot_modeling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return snapshot_modeling_job(spark, m.prev, m.curr, _job_root(spark, "staged"))["fact_sales"]
+    return snapshot_modeling_job(spark, m.prev, m.curr, _job_root(spark, data_dir))["fact_sales"]
 
 
 def run_period_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    root = _job_root(spark, "staged")
+    root = _job_root(spark, data_dir)
     model = snapshot_modeling_job(spark, m.prev, m.curr, root)
     return period_comparison_job(spark, model["fact_sales"], model["dim_product"], root)["sales_comparison"]
 
 
 def run_snapshot_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_audit_job(spark, _model(spark, data_dir).wide, _job_root(spark, "staged"))
+    return snapshot_audit_job(spark, _model(spark, data_dir).wide, _job_root(spark, data_dir))
 
 
 def run_model_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return model_reconciliation_job(spark, m.wide, m.norm, m.fact, _job_root(spark, "staged"))
+    return model_reconciliation_job(spark, m.wide, m.norm, m.fact, _job_root(spark, data_dir))
 
 
 def run_monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return monthly_close_run(spark, m.prev, m.curr, _job_root(spark, "staged"))
+    return monthly_close_run(spark, m.prev, m.curr, _job_root(spark, data_dir))
 
 
 def schema_audit_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,11 +214,15 @@ def amount_formats_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).wide
+    return write_table(
+        _model(spark, data_dir).wide, os.path.join(_job_root(spark, data_dir), "raw", "sales_wide"), ["month_order"]
+    )
 
 
 def norm_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).norm
+    return write_table(
+        _model(spark, data_dir).norm, os.path.join(_job_root(spark, data_dir), "raw", "sales_wide_norm"), ["month_order"]
+    )
 
 
 def fact_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +230,7 @@ def fact_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_product_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).product
+    return write_table(_model(spark, data_dir).product, os.path.join(_job_root(spark, data_dir), "analytics", "dim_product"))
 
 
 def comparison_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,19 +8,17 @@ its checkpoint and returns the same tables.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.sources.readers import read_feed, table_path
-from shelfscope.sources.tables import shared_root
+from shelfscope.sources.tables import file_version, source_root
 from shelfscope.streaming import jobs
 from shelfscope.streaming.store import incremental_load
 
 
 def _state_root(spark: SparkSession, job: str, source: str) -> str:
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return shared_root(spark, "shelfscope", "state", f"{job}-{tag}")
+    # A stream never rereads a file of the same path, so a replaced one starts anew.
+    return source_root(spark, f"state-{job}", f"{source} {file_version(spark, source)}")
 
 
 def _stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:

@@ -8,8 +8,8 @@ stored data rather than replaying the whole plan.
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,10 @@ def shared_root(spark: SparkSession, *parts: str) -> str:
     get one, inside its warehouse folder, where tables go anyway.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    base = sc.getConf().get("spark.checkpoint.dir", None)
+    if not base and sc.getCheckpointDir():
+        # Spark adds a folder of its own to the location, with another name in each session.
+        base = os.path.dirname(sc.getCheckpointDir())
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/_checkpoints"
@@ -31,9 +34,13 @@ def shared_root(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts) if parts else base
 
 
-def fresh_root(spark: SparkSession, name: str) -> str:
-    """A new, unused folder for one run of a job under the shared root."""
-    return shared_root(spark, "shelfscope", f"{name}-{uuid.uuid4().hex[:12]}")
+def source_root(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a job's tables for one source path.
+
+    It is the same in every session, so a rerun replaces the earlier tables,
+    and those of other sources stay as they are.
+    """
+    return shared_root(spark, "shelfscope", f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}")
 
 
 def write_table(
@@ -77,6 +84,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Size and time of a single file; empty for a folder, which may grow."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the caller created earlier in this run."""
     jvm = spark.sparkContext._jvm

@@ -103,7 +103,7 @@ def stream_division_totals(stream: DataFrame, root: str) -> DataFrame:
                 *[
                     F.struct(
                         F.lit(label).alias("country"),
-                        F.when(good, feed.parse_amount_lenient(F.col(c))).alias("amount"),
+                        F.when(good & (n_tokens > 0), feed.parse_amount_lenient(F.col(c))).alias("amount"),
                     )
                     for c, label in COUNTRIES
                 ]

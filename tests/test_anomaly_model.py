@@ -51,6 +51,7 @@ def _brute(rows: list[tuple], min_months: int = 6, limit: float = 3.5) -> dict:
     out = {}
     for pair, by_month in monthly.items():
         if len(by_month) < min_months:
+            out |= {(*pair, period): (x, None, None, None, False) for period, x in by_month.items()}
             continue
         xs = list(by_month.values())
         expected = statistics.median(xs)
@@ -74,11 +75,14 @@ def test_anomaly_model_matches_brute_force(spark):
     assert got.keys() == want.keys()
     for key, (x, expected, scale, score, flag) in want.items():
         gx, ge, gs, gscore, gflag = got[key]
-        assert math.isclose(gx, x) and math.isclose(ge, expected) and math.isclose(gs, scale, abs_tol=1e-9), key
+        assert math.isclose(gx, x), key
+        assert (ge is None) == (gs is None) == (expected is None), key
+        if expected is not None:
+            assert math.isclose(ge, expected) and math.isclose(gs, scale, abs_tol=1e-9), key
         assert (gscore is None) == (score is None), key
         if score is not None:
             assert math.isclose(gscore, score, rel_tol=1e-9), key
         assert gflag == flag, key
     assert got[("A", "KR", "2025-05")][4] is True
-    assert not any(k[0] == "B" for k in got)
+    assert sum(k[0] == "B" for k in got) == 5
     assert [k for k, v in got.items() if k[0] == "C" and v[4]] == [("C", "JP", "2025-07")]

@@ -6,6 +6,7 @@ from __future__ import annotations
 import bisect
 from collections import Counter, defaultdict
 
+from conftest import duck
 from pyspark.sql import functions as F
 
 from shelfscope.plans import feed as plans
@@ -91,19 +92,40 @@ def test_link_components_match_union_find(spark, small_dir):
     assert got == want
 
 
-def test_identity_groups_spellings_and_bundles(spark, small_dir):
-    ident = {r.sku: r for r in plans.identity_of_dir(spark, small_dir).collect()}
-    by_product = defaultdict(set)
-    for sku, r in ident.items():
-        by_product[r.product_id].add(sku)
-    for product, codes in by_product.items():
-        assert product in codes
-        assert all(ident[c].codes == len(codes) for c in codes)
-    canon = defaultdict(set)
-    for sku in ident:
-        canon[sku.strip().upper()].add(ident[sku].product_id)
-    assert all(len(p) == 1 for p in canon.values())
-    assert "000000" not in ident
+def test_identity_of_every_record(spark, small_dir):
+    rows = plans.identity_of_dir(spark, small_dir).collect()
+    by_code = defaultdict(set)
+    for r in rows:
+        by_code[r.sku.strip().upper()].add(r.product_id)
+    assert all(len(products) == 1 for code, products in by_code.items() if set(code) != {"0"})
+    assert len(by_code["000000"]) > 50
+    staged = duck(small_dir, "SELECT DISTINCT trim(sku), name FROM snapshot_prev WHERE sku NOT LIKE '%;%' AND trim(sku) <> ''")
+    assert set(staged) <= {(r.sku.strip(), r.name) for r in rows}
+
+
+def test_identity_evidence(spark):
+    """Records made up for the test: a rename, another spelling, another code
+    with the same name, a bundle, and two products under a placeholder."""
+    from shelfscope.operators.links import product_identity
+
+    rows = [
+        ("A1", "B", "Bag", "x", "2025-01"),
+        ("a1 ", "B", "Bag new", "x", "2025-03"),
+        ("Z9", "b", "BAG", "x", "2025-02"),
+        ("A1; C3", "B", "Set", "x", "2025-02"),
+        ("D4", "B", "Set", "x", None),
+        ("000000", "B", "Hat", "x", "2025-01"),
+        ("000000", "B", "Cap", "x", "2025-01"),
+        ("E5", None, None, None, "2025-01"),
+        ("E5", None, None, None, "2025-01"),
+        (None, "B", "Bag", "x", "2025-01"),
+    ]
+    df = spark.createDataFrame(rows, "sku string, brand string, name string, category string, period string")
+    got = product_identity(df).collect()
+    product = {(r.sku.strip(), r.name): r.product_id for r in got}
+    assert len(got) == 9
+    assert product["A1", "Bag"] == product["a1", "Bag new"] == product["Z9", "BAG"] == product["A1", "Set"]
+    assert len({product[k] for k in [("A1", "Set"), ("C3", "Set"), ("D4", "Set"), ("000000", "Hat"), ("000000", "Cap"), ("E5", None)]}) == 6
 
 
 def test_components_of_long_chain_and_odd_rows(spark):
