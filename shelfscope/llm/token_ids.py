@@ -21,7 +21,7 @@ from shelfscope.llm.bytes import WHITE_SPACE, Block, blocks, words
 #: How the vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 2 << 20
 
 _PLAIN = np.zeros(256, bool)
 _PLAIN[[0x20, 0x0A]] = True
