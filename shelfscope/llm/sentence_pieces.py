@@ -44,11 +44,17 @@ class PieceModel:
                 self.bytes[int(piece[3:5], 16)] = i
             elif plain:
                 self.ranks[piece] = (-model.get_score(i), i)
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        self.plain = [p.replace(SPACE, " ").encode() for p in self.texts]
+        for b, i in self.bytes.items():
+            self.plain[i] = bytes([b])
         self.halves = {p: self._last_merge(p) for p in self.ranks if len(p) > 1}
         # A piece that merging never makes cannot be part of a path.
         self.ids = {p: i for p, (_, i) in self.ranks.items() if len(p) == 1 or self.halves[p]}
         self.longest = max(map(len, self.ids), default=1)
+        sizes: dict[str, set[int]] = {}
+        for p in self.ids:
+            sizes.setdefault(p[-3:], set()).add(len(p))
+        self.sizes = {ending: sorted(own, reverse=True) for ending, own in sizes.items()}
         self._follow: dict[tuple[str, str], bool] = {}
         self._words: dict[str, list[int]] = {}
         crossing = re.compile(f"[^{SPACE}]{SPACE}")
@@ -87,13 +93,15 @@ class PieceModel:
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of a text whose spaces are marked, given out as they are final."""
-        ids, longest, follow = self.ids, self.longest, self._follow
+        ids, longest, follow, sizes = self.ids, self.longest, self._follow, self.sizes
         best, base = [(0, "")], 0  # for each position of the window: where its piece starts, and the piece
         for end in range(1, len(text) + 1):
             found = (end - 1, text[end - 1])
-            for start in range(max(0, end - longest), end):
+            # Pieces that end here, from long to short.
+            for size in (*sizes.get(text[max(0, end - 3) : end], ()), 2, 1):
+                start = end - size
                 piece = text[start:end]
-                if piece in ids:
+                if start >= 0 and piece in ids:
                     pair = (best[start - base][1], piece)
                     fits = not pair[0] or pair[0] not in ids or follow.get(pair)
                     if fits is None:
@@ -139,17 +147,7 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids."""
-        texts, byte_of, out, run = self.texts, self.byte_of, [], bytearray()
-        for i in ids:
-            if i in byte_of:
-                run.append(byte_of[i])
-                continue
-            if run:
-                out.append(run.decode(errors="replace"))
-                run.clear()
-            out.append(texts[i])
-        out.append(run.decode(errors="replace"))
-        return "".join(out).replace(SPACE, " ")[1:]
+        return b"".join(map(self.plain.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 @functools.lru_cache(maxsize=2)
@@ -179,7 +177,7 @@ def decode_pieces(ids: Column, path: str) -> Column:
     @F.arrow_udf(T.StringType())
     def decode(lists: pa.Array) -> pa.Array:
         model = _model(path)
-        return pa.array([model.decode(x.as_py() or []) for x in lists], pa.string())
+        return pa.array([model.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in lists], pa.string())
 
     return decode(ids)
 
