@@ -90,11 +90,11 @@ def string_runs(texts: pa.Array) -> pa.Array:
     return _lists(offsets, found)
 
 
-@F.arrow_udf(T.StructType([T.StructField(c, T.ArrayType(T.LongType())) for c in ("low", "high", "start")]))
+@F.arrow_udf(T.StructType([T.StructField(c, T.ArrayType(T.LongType())) for c in ("all", "half", "start")]))
 def single_strings(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
     """All ``DEPTH``-byte strings that start within the given stretches of each
-    text, as two hashes and the start."""
-    found, offsets = {"low": [], "high": [], "start": []}, [0]
+    text, as hashes of all bytes and of the first half, and the start."""
+    found, offsets = {"all": [], "half": [], "start": []}, [0]
     firsts, lasts = firsts.fill_null([]), lasts.fill_null([])
     for block in blocks(texts):
         starts = []
@@ -106,8 +106,8 @@ def single_strings(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Arr
             offsets.append(offsets[-1] + len(starts[-1]))
         own = np.concatenate(starts)
         at = own + np.repeat(block.offsets[:-1], [len(s) for s in starts])
-        found["low"].append(range_hashes(block.data, at, at + DEPTH // 2).view(np.int64))
-        found["high"].append(range_hashes(block.data, at + DEPTH // 2, at + DEPTH).view(np.int64))
+        found["all"].append(range_hashes(block.data, at, at + DEPTH).view(np.int64))
+        found["half"].append(range_hashes(block.data, at, at + DEPTH // 2).view(np.int64))
         found["start"].append(own)
     return _lists(offsets, found)
 
@@ -145,15 +145,36 @@ def cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], _CUT.names)
 
 
+def _several(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose key occurs more than once."""
+    often = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    return rows.join(small(stored(often)), key)
+
+
+@tidy
+def _shared_runs(docs: DataFrame) -> DataFrame:
+    """First pass: the runs of all texts whose digit occurs more than once."""
+    runs = docs.select("_id", string_runs("_text").alias("_r")).select("_id", F.inline(F.arrays_zip(*[f"_r.{c}" for c in _RUN])))
+    return _several(stored(runs), "digit")
+
+
+@tidy
+def _shared_strings(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Last pass: the strings of the given runs that occur more than once."""
+    apart = runs.groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_runs"))
+    strings = (
+        docs.join(apart, "_id")
+        .select("_id", single_strings("_text", F.col("_runs.first"), F.col("_runs.last")).alias("_s"))
+        .select("_id", F.inline(F.arrays_zip("_s.all", "_s.half", "_s.start")))
+    )
+    return _several(stored(strings), "all")
+
+
 @tidy
 def repeated_ranges(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, starts, ends): byte ranges of each document that occur earlier."""
     docs = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    runs = stored(
-        docs.select("_id", string_runs("_text").alias("_r")).select("_id", F.inline(F.arrays_zip(*[f"_r.{c}" for c in _RUN])))
-    )
-    often = runs.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digit")
-    runs = stored(runs.join(small(stored(often)), "digit"))
+    runs = _shared_runs(docs)
     place = F.struct(F.col("_id"), F.col("first"))
     firsts = stored(runs.groupBy("digit", "all").agg(F.min(F.struct("_id", "first", "last")).alias("earliest")))
     again = (
@@ -163,24 +184,10 @@ def repeated_ranges(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
     mixed = firsts.groupBy("digit").agg(F.min("all").alias("a"), F.max("all").alias("b")).where("a != b").select("digit")
-    apart = (
-        firsts.join(mixed, "digit", "left_semi")
-        .select("earliest.*")
-        .groupBy("_id")
-        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_runs"))
-    )
-    strings = stored(
-        docs.join(apart, "_id")
-        .select("_id", single_strings("_text", F.col("_runs.first"), F.col("_runs.last")).alias("_s"))
-        .select("_id", F.inline(F.arrays_zip("_s.low", "_s.high", "_s.start")))
-    )
-    earliest = (
-        strings.groupBy("low", "high")
-        .agg(F.min(F.struct("_id", "start")).alias("earliest"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-    )
+    strings = _shared_strings(docs, firsts.join(mixed, "digit", "left_semi").select("earliest.*"))
+    earliest = strings.groupBy("all", "half").agg(F.min(F.struct("_id", "start")).alias("earliest"))
     single = (
-        strings.join(earliest, ["low", "high"])
+        strings.join(earliest, ["all", "half"])
         .where(F.struct("_id", "start") > F.col("earliest"))
         .select("_id", "start", (F.col("start") + DEPTH).alias("end"))
     )
