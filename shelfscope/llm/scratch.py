@@ -35,7 +35,7 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{_run_folder(spark)}/table-{uuid.uuid4().hex}"
     if _open_steps:
         _open_steps[-1].append(path)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
