@@ -2,7 +2,7 @@
 
 Key presence and uniqueness, first-normal-form breaches (multi-SKU cells),
 functional-dependency conflicts within a period, attribute drift across
-periods, missing attributes and the text forms of amount cells. Distinct
+periods, the columns of files and the text forms of amount cells. Distinct
 counts use Spark's distinct-aggregate rewrite (an Expand, then partial
 aggregation on the (key, value) pairs), which stays balanced even when one
 placeholder code holds a large share of the rows.
@@ -135,6 +135,19 @@ def snapshot_schema_audit(files: list[tuple[str, DataFrame]], columns: list[str]
     return reduce(DataFrame.unionByName, parts)
 
 
+def column_differences(files: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
+    """Columns that a file lacks ('missing') or has beyond its layout ('extra').
+
+    ``files`` holds label, rows and expected columns of each file. Only column
+    names are looked at, so no data is read.
+    """
+    found = []
+    for label, df, layout in files:
+        found += [(label, c, "missing") for c in layout if c not in df.columns]
+        found += [(label, c, "extra") for c in df.columns if c not in layout]
+    return files[0][1].sparkSession.createDataFrame(found, "month_label string, column_name string, difference string")
+
+
 def amount_format_audit(files: list[tuple[str, DataFrame]]) -> DataFrame:
     """Amount cells counted per period, country and text form, before parsing."""
     parts = []
@@ -149,37 +162,3 @@ def amount_format_audit(files: list[tuple[str, DataFrame]]) -> DataFrame:
         .groupBy("month_label", "country", "format")
         .agg(F.count(F.lit(1)).alias("n_cells"))
     )
-
-
-def missing_attributes(
-    norm: DataFrame, product: DataFrame, period: str = "month_label", attrs: list[str] = ATTRS
-) -> DataFrame:
-    """Per period and attribute: NULL and blank values, and NULLs the product
-    dimension fills. Every (period, attribute) of the input appears."""
-    p = product.select("sku", *[F.col(a).alias(f"_dim_{a}") for a in attrs])
-    joined = norm.where(is_valid_sku(F.col("sku"))).join(p, "sku", "inner")
-    aggs = []
-    for a in attrs:
-        aggs += [
-            F.count_if(F.col(a).isNull()).alias(f"{a}__null"),
-            F.count_if(F.col(a).isNotNull() & (F.trim(F.col(a)) == "")).alias(f"{a}__blank"),
-            F.count_if(F.col(a).isNull() & F.col(f"_dim_{a}").isNotNull()).alias(f"{a}__filled"),
-        ]
-    wide_counts = joined.groupBy(period).agg(*aggs)
-    stacked = wide_counts.select(
-        period,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(a).alias("attribute"),
-                        F.col(f"{a}__null").alias("null_rows"),
-                        F.col(f"{a}__blank").alias("blank_rows"),
-                        F.col(f"{a}__filled").alias("filled_rows"),
-                    )
-                    for a in attrs
-                ]
-            )
-        ).alias("s"),
-    )
-    return stacked.select(period, "s.*")

@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The star views split off codes holding more than this share of the rows.
+HOT_SHARE = 0.001
+
 
 def hot_keys(counts: DataFrame, key: str, rows: str, hot_share: float) -> DataFrame:
     """Keys whose ``rows`` exceed ``hot_share`` of the sum of ``rows``.

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from shelfscope.functions.amounts import parse_amount_strict
 from shelfscope.functions.text import is_valid_sku, split_cell
+from shelfscope.operators.skew import join_split_hot
 from shelfscope.schema import (
     AMOUNT,
     ATTRS,
@@ -115,9 +116,13 @@ def dim_time(fact: DataFrame) -> DataFrame:
     return fact.select("month").distinct()
 
 
-def star_view(fact: DataFrame, product: DataFrame) -> DataFrame:
-    """The fact with its product attributes; every fact SKU has a product row."""
-    return fact.join(product, "sku", "inner").select(
+def star_view(fact: DataFrame, product: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """The fact with its product attributes; every fact SKU has a product row.
+
+    Rows of the codes in ``hot``, a bounded list, join without being shuffled.
+    """
+    joined = fact.join(product, "sku") if hot is None else join_split_hot(fact, product, "sku", hot)
+    return joined.select(
         "sku", "month", "country", "sales_amount", "brand", "name", "category", "collection", "url"
     )
 

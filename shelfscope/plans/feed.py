@@ -21,8 +21,6 @@ from shelfscope.schema import COUNTRIES
 from shelfscope.sources.readers import read_feed, read_fx
 from shelfscope.sources.tables import source_root, write_table
 
-# The star view splits off codes holding more than this share of token rows.
-HOT_SHARE = 0.001
 STAR_ATTRS = ["brand", "name", "category", "collection"]
 
 
@@ -74,7 +72,7 @@ class FeedModel:
         return star_view(self.tokens, self.product)
 
 
-def star_view(tokens: DataFrame, product: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+def star_view(tokens: DataFrame, product: DataFrame, hot_share: float = skew.HOT_SHARE) -> DataFrame:
     """Fact rows with brand, name, category and collection of their SKU.
 
     Token rows join the dimension before the unpivot, a tenth of the fact's

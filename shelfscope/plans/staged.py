@@ -15,8 +15,10 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators import audit, compare, reconcile, report, staged
-from shelfscope.sources.readers import read_staged_pair
+from shelfscope.functions.text import is_valid_sku
+from shelfscope.operators import audit, compare, feed, reconcile, report, skew, staged
+from shelfscope.schema import SNAPSHOT_COLUMNS, snapshot_schema
+from shelfscope.sources.readers import read_parquet, read_snapshot_csv, read_staged_pair, table_path
 from shelfscope.sources.tables import source_root, write_table
 
 
@@ -55,7 +57,36 @@ class StagedModel:
 
     @cached_property
     def star(self) -> DataFrame:
-        return staged.star_view(self.fact, self.product)
+        counts = self.norm.where(is_valid_sku(F.col("sku"))).groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
+        hot = skew.hot_keys(counts, "sku", "n", skew.HOT_SHARE)
+        return staged.star_view(self.fact, self.product, hot)
+
+    @cached_property
+    def summed_star(self) -> DataFrame:
+        """The star view of sums per SKU, month and country, for reports: a code
+        with many rows joins its product once per month and country."""
+        sums = self.fact.groupBy("sku", "month", "country").agg(F.sum("sales_amount").alias("sales_amount"))
+        return staged.star_view(sums, self.product)
+
+
+def csv_load_job(spark: SparkSession, prev_path: str, curr_path: str, root: str) -> DataFrame:
+    """Load the two months' CSV files into staging tables; return both, labelled.
+
+    Columns that a file lacks are NULL and those beyond its layout are left
+    out; both are listed in the stored table ``column_differences``.
+    """
+    files = [
+        ("M-1", "snapshot_prev", read_snapshot_csv(spark, prev_path), snapshot_schema(with_url=True).names),
+        ("M", "snapshot_curr", read_snapshot_csv(spark, curr_path), snapshot_schema(with_url=False).names),
+    ]
+    differences = audit.column_differences([(label, df, layout) for label, _, df, layout in files])
+    write_table(differences, os.path.join(root, "raw", "column_differences"))
+    months = []
+    for label, name, df, layout in files:
+        columns = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in layout]
+        stored = write_table(df.select(*columns), os.path.join(root, "raw", name))
+        months.append(stored.withColumn("month_label", F.lit(label)))
+    return months[0].unionByName(months[1], allowMissingColumns=True).select("month_label", *SNAPSHOT_COLUMNS)
 
 
 def snapshot_modeling_job(spark: SparkSession, prev: DataFrame, curr: DataFrame, root: str) -> dict[str, DataFrame]:
@@ -93,39 +124,24 @@ def period_comparison_job(spark: SparkSession, fact: DataFrame, product: DataFra
     return out
 
 
-def audit_counts(wide: DataFrame, labels: tuple[str, str] = ("M-1", "M")) -> DataFrame:
-    """One row per (check, month_label) with its count; zero counts kept."""
-    sku = F.col("sku")
-    month = F.col("month_label")
-    dups = wide.groupBy("month_label", "sku").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    fd = audit.fd_violations(wide)
-    drift = audit.attribute_drift(wide)
-    figures = []
-    for label in labels:
-        at = month == label
-        tag = label.replace("-", "_")
-        figures.append(
-            wide.agg(
-                F.count_if(at).alias(f"rows_total|{tag}"),
-                F.count_if(at & (sku.isNull() | (F.trim(sku) == ""))).alias(f"blank_sku_rows|{tag}"),
-                F.count_distinct(F.when(at, sku)).alias(f"distinct_skus|{tag}"),
-                F.count_if(at & sku.contains(";")).alias(f"multi_sku_rows|{tag}"),
-            )
-        )
-        figures.append(dups.agg(F.count_if(month == label).alias(f"duplicate_key_groups|{tag}")))
-        figures.append(fd.agg(F.count_if(month == label).alias(f"fd_violation_skus|{tag}")))
-    figures.append(drift.agg(F.count(F.lit(1)).alias("drift_skus|all")))
-    row = reconcile.one_row(*figures)
-    long = row.unpivot([], row.columns, "_key", "value")
-    back = {label.replace("-", "_"): label for label in labels}
-    back["all"] = "all"
-    label_map = F.create_map(*[x for k, v in back.items() for x in (F.lit(k), F.lit(v))])
-    parts = F.split(F.col("_key"), r"\|")
-    return long.select(
-        parts[0].alias("check"),
-        label_map[parts[1]].alias("month_label"),
-        F.col("value").cast("bigint").alias("value"),
-    )
+def audit_counts(details: dict[str, DataFrame], labels: tuple[str, str] = ("M-1", "M")) -> DataFrame:
+    """One row per (check, month_label), counted from the audit's detail lists;
+    zero counts kept."""
+    keys = details["key_audit"].withColumnRenamed("sku_null", "blank_sku_rows")
+    key_checks = [c for c in keys.columns if c != "month_label"]
+    lists = {
+        "duplicate_key_groups": details["duplicate_keys"],
+        "multi_sku_rows": details["multi_sku_rows"],
+        "fd_violation_skus": details["fd_violations"],
+        "drift_skus": details["attribute_drift"].withColumn("month_label", F.lit("all")),
+    }
+    counts = [keys.unpivot(["month_label"], key_checks, "check", "value")]
+    for check, rows in lists.items():
+        per_month = rows.groupBy("month_label").agg(F.count(F.lit(1)).alias("value"))
+        counts.append(per_month.withColumn("check", F.lit(check)))
+    grid = [(check, label) for check in [*key_checks, *lists] for label in (("all",) if check == "drift_skus" else labels)]
+    every = keys.sparkSession.createDataFrame(grid, "check string, month_label string")
+    return every.join(reduce(DataFrame.unionByName, counts), ["check", "month_label"], "left").fillna(0, ["value"])
 
 
 def snapshot_audit_job(spark: SparkSession, wide: DataFrame, root: str) -> DataFrame:
@@ -137,9 +153,8 @@ def snapshot_audit_job(spark: SparkSession, wide: DataFrame, root: str) -> DataF
         "fd_violations": audit.fd_violations(wide),
         "attribute_drift": audit.attribute_drift(wide),
     }
-    for name, df in details.items():
-        write_table(df, os.path.join(root, "audit", name))
-    return write_table(audit_counts(wide), os.path.join(root, "audit", "audit_counts"))
+    stored = {name: write_table(df, os.path.join(root, "audit", name)) for name, df in details.items()}
+    return write_table(audit_counts(stored), os.path.join(root, "audit", "audit_counts"))
 
 
 def model_reconciliation_job(spark: SparkSession, wide: DataFrame, norm: DataFrame, fact: DataFrame, root: str) -> DataFrame:
@@ -204,8 +219,9 @@ def run_monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_audit_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
-    return audit.snapshot_schema_audit([("M-1", m.prev), ("M", m.curr)])
+    """The staged files as they are: read with their own columns, not the declared layout."""
+    prev, curr = (read_parquet(spark, table_path(data_dir, name)) for name in ("snapshot_prev", "snapshot_curr"))
+    return audit.snapshot_schema_audit([("M-1", prev), ("M", curr)])
 
 
 def amount_formats_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,19 +318,19 @@ def new_disappeared_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_of_dir(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return report.top_products(_model(spark, data_dir).star, n)
+    return report.top_products(_model(spark, data_dir).summed_star, n)
 
 
 def brand_performance_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.brand_performance(_model(spark, data_dir).star)
+    return report.brand_performance(_model(spark, data_dir).summed_star)
 
 
 def collection_performance_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.collection_performance(_model(spark, data_dir).star)
+    return report.collection_performance(_model(spark, data_dir).summed_star)
 
 
 def hierarchy_rollup_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.hierarchy_rollup(_model(spark, data_dir).star)
+    return report.hierarchy_rollup(_model(spark, data_dir).summed_star)
 
 
 def country_share_of_dir(spark: SparkSession, data_dir: str, threshold: float = 90) -> DataFrame:
@@ -327,4 +343,5 @@ def assortment_churn_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_attributes_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return audit.missing_attributes(m.norm, m.product)
+    rows = m.norm.where(is_valid_sku(F.col("sku"))).withColumnRenamed("month_label", "period")
+    return feed.missing_attributes(rows, m.product).withColumnRenamed("period", "month_label")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.schema import FEED_SCHEMA, FX_SCHEMA, snapshot_schema
@@ -32,21 +33,25 @@ def read_staged(spark: SparkSession, path: str, with_url: bool = True) -> DataFr
     return read_parquet(spark, path, snapshot_schema(with_url))
 
 
-def read_staged_csv(spark: SparkSession, path: str, with_url: bool = True) -> DataFrame:
-    """A staged month as CSV with a header, read with the fixed text layout.
+def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A delivered snapshot as CSV: the columns of its own header, all text.
 
-    Doubled quotes inside quoted fields are the escape, a header that does not
-    match the layout fails the read, and a malformed line fails it too.
+    Header names become column names ('Hong Kong' is hong_kong). Quotes inside
+    quoted fields are doubled, and such fields may hold line breaks; therefore
+    a file is read by one task, and a large delivery should come as a folder of
+    files. Empty fields are NULL, quoted or not. A line with too few or too
+    many fields fails the read.
     """
-    return (
-        spark.read.schema(snapshot_schema(with_url))
-        .option("header", True)
+    found = (
+        spark.read.option("header", True)
         .option("escape", '"')
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
         .option("multiLine", True)
+        .option("mode", "FAILFAST")
         .csv(path)
     )
+    names = [c.strip().lower().replace(" ", "_") for c in found.columns]
+    found = found.toDF(*names)
+    return found.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in names])
 
 
 def read_staged_pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
