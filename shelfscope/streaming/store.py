@@ -6,10 +6,11 @@ The store keeps five Parquet tables under one root:
   period, landing time), one folder per batch. It is the record of
   processed files and decides which file is current for a (division,
   period).
-- ``curated`` and ``quarantine``: the lines of current files, partitioned by
-  period and division. A batch rewrites only the slices whose current file it
-  carries, with dynamic partition overwrite; a file older than the stored
-  version of its slice changes nothing.
+- ``curated``: the lines of current files, partitioned by period and division.
+  A batch rewrites only the slices whose current file it carries, with dynamic
+  partition overwrite; a file older than the stored version of its slice
+  changes nothing.
+- ``quarantine``: malformed lines, kept for every file that was once current.
 - ``fact``: the long fact of the curated slices, partitioned the same way.
 - ``dim_parts``: per slice and code, the partial state of the product
   dimension (latest non-NULL value per attribute, first and last period).
@@ -132,8 +133,10 @@ def apply_batch(store: FeedStore, rows: DataFrame, batch_id: int) -> None:
         ("fact", feed.feed_fact(tokens)),
         ("dim_parts", dim_parts(tokens)),
     ):
-        df.hint("rebalance", *SLICE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            *SLICE
+        # A folder per file, so that a newer version leaves the quarantined lines of earlier ones.
+        keys = [*SLICE, "file_id"] if name == "quarantine" else SLICE
+        df.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            *keys
         ).parquet(store.path(name))
     # The file record goes last: a file counts as processed only once every
     # table holds it, so a stop before this line replays the whole batch.
@@ -173,7 +176,8 @@ def merge_dim_parts(parts: DataFrame) -> DataFrame:
 
 def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Take delivered files in landing order, skipping files already in the
-    store; return the stored fact of current files.
+    store; return the stored fact of current files. The product dimension is
+    stored as ``dim_product``, merged from its parts after the last file.
 
     Files of one (division, period) are merged strictly one after another.
     Consecutive files of different slices do not interact, so they are
@@ -202,4 +206,5 @@ def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     for step in steps:
         if step:
             apply_batch(store, raw.where(F.col("file_id").isin(step)), step[0])
+    write_table(store.dim_product(), store.path("dim_product"))
     return store.fact()

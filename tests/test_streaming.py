@@ -19,8 +19,9 @@ from conftest import assert_same_rows
 from shelfscope.operators import feed
 from shelfscope.plans import feed as feed_plans
 from shelfscope.sources.readers import read_feed, table_path
+from shelfscope.sources.tables import read_table
 from shelfscope.streaming import jobs
-from shelfscope.streaming.store import incremental_load
+from shelfscope.streaming.store import FeedStore, incremental_load
 
 
 def _landing(data_dir: str, order: str) -> str:
@@ -107,5 +108,11 @@ def test_incremental_load_equals_batch_fact_after_a_stop(spark, small_dir):
     # Stop after the files that landed in 2025, then resume with everything.
     incremental_load(spark, raw.where(F.col("landed_at") < F.lit("2026-01-01").cast("timestamp_ntz")), root)
     got = incremental_load(spark, raw, root)
-    want = feed_plans.FeedModel(raw).fact
-    assert_same_rows(got, _rows(want, got.columns))
+    want = feed_plans.FeedModel(raw)
+    assert_same_rows(got, _rows(want.fact, got.columns))
+    store = FeedStore(spark, root)
+    product = read_table(spark, store.path("dim_product"))
+    assert_same_rows(product, _rows(want.product, product.columns))
+    # Malformed lines of replaced versions stay, too.
+    malformed = feed.quarantined_rows(feed.distinct_lines(raw))
+    assert_same_rows(store.read("quarantine").select("file_id", "line_no"), _rows(malformed, ["file_id", "line_no"]))
