@@ -1,13 +1,13 @@
 """Quality rules whose cutoffs carry a guarantee.
 
-Each text is measured once. For every stratum (a language, say) and every
-measure, cutoffs are tried from lenient to strict on documents labelled as
-good. A cutoff passes if an exact binomial test rules out that it rejects more
-than its share of good documents; the strictest in the unbroken row of passing
-ones is taken. Testing in a fixed order needs no correction over cutoffs, and
-the error level is divided by the number of strata and measures (Bonferroni).
-So with probability ``1 - error`` no stratum loses more than
-``max_false_rejection`` of its good documents to these rules.
+Each text is measured once. For every stratum (a language, say), settings of
+all rules together are tried on documents labelled as good, from lenient to
+strict. A setting passes if an exact binomial test rules out that its rules,
+taken together, reject more than their share of good documents. Testing in a
+fixed order needs no correction over settings, and the error level is divided
+by the number of strata (Bonferroni). So with probability ``1 - error`` no
+stratum loses more than ``max_false_rejection`` of its good documents to these
+rules.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,16 @@ RULES = {
     "duplicate_lines_per_word": ("n_dup_lines / n_words", [0.2, 0.1, 0.05, 0.02]),
 }
 
+#: Rules and steps in the order in which cutoffs are tightened: all rules reach
+#: the same part of their way together.
+ORDER = sorted(
+    ((rule, step) for rule, (_, cutoffs) in enumerate(RULES.values()) for step in range(len(cutoffs))),
+    key=lambda at: (at[1] + 1) / len(list(RULES.values())[at[0]][1]),
+)
+
+#: Part of the error level for tests after the first that failed.
+LATE = 0.01
+
 
 def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many flags each text has."""
@@ -104,10 +115,32 @@ def binomial_tail(rejected: int, n: int, rate: float) -> float:
     return float(min(1.0, np.exp(logs).sum()))
 
 
-@F.arrow_udf(T.DoubleType())
-def _tail(rejected: pa.Array, n: pa.Array, rate: pa.Array) -> pa.Array:
-    rows = zip(rejected.to_pylist(), n.to_pylist(), rate.to_pylist())
-    return pa.array([binomial_tail(*r) for r in rows], pa.float64())
+def strictest_setting(first_over: np.ndarray, n: np.ndarray, rate: float, error: float) -> dict[str, float]:
+    """The cutoffs of one stratum by rule.
+
+    ``first_over`` has a column for each rule with the first of its cutoffs
+    that rejects a document, and ``n`` says how many good documents are alike.
+    A cutoff that fails, or that alone takes more than its rule's part of the
+    rejections allowed, ends its rule, and the others go on. From then on the
+    order depends on the sample; those tests share ``LATE`` of the error level
+    over all settings that there are.
+    """
+    total = int(n.sum())
+    level = (1 - LATE) * error
+    reached, ended = np.full(len(RULES), -1), set()
+    for rule, step in ORDER:
+        if rule in ended:
+            continue
+        tried = reached.copy()
+        tried[rule] = step
+        over = first_over <= tried
+        alone, together = int(n[over[:, rule]].sum()), int(n[over.any(axis=1)].sum())
+        if alone * len(RULES) <= rate * total and binomial_tail(together, total, rate) <= level:
+            reached = tried
+        else:
+            ended.add(rule)
+            level = LATE * error / math.prod(len(cutoffs) + 1 for _, cutoffs in RULES.values())
+    return {name: cutoffs[i] for (name, (_, cutoffs)), i in zip(RULES.items(), reached) if i >= 0}
 
 
 def fit_cutoffs(good: DataFrame, max_false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
@@ -115,31 +148,21 @@ def fit_cutoffs(good: DataFrame, max_false_rejection: float = 0.02, error: float
 
     ``good`` has the measures of documents known to be good that pass the
     base rules, and their ``stratum``. A stratum with too few of them for any
-    guarantee gets no cutoff.
+    guarantee gets no cutoff and takes no part of the error level.
     """
-    tried = F.array(
-        *[
-            F.struct(F.lit(name).alias("rule"), F.lit(i).alias("step"), F.lit(c).alias("cutoff"), (F.expr(x) > c).alias("over"))
-            for name, (x, cutoffs) in RULES.items()
-            for i, c in enumerate(cutoffs)
-        ]
-    )
-    counts = (
-        good.select("stratum", F.inline(tried))
-        .groupBy("stratum", "rule", "step", "cutoff")
-        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("over"), 1)).alias("rejected"))
-    )
-    counts = stored(counts)
-    tests = max(1, counts.select("stratum").distinct().count()) * len(RULES)
-    rate = F.lit(max_false_rejection / len(RULES))
-    in_order = Window.partitionBy("stratum", "rule").orderBy("step")
-    return (
-        counts.withColumn("passes", _tail("rejected", "n", rate) <= error / tests)
-        .withColumn("unbroken", F.min("passes").over(in_order))
-        .where("unbroken")
-        .groupBy("stratum", "rule")
-        .agg(F.min("cutoff").alias("cutoff"))
-    )
+    first_over = [
+        sum((F.when(F.expr(x) > c, 0).otherwise(1) for c in cutoffs), F.lit(0)).alias(name) for name, (x, cutoffs) in RULES.items()
+    ]
+    counts = stored(good.select("stratum", *first_over).groupBy("stratum", *RULES).agg(F.count(F.lit(1)).alias("n")))
+    least = math.log(error) / math.log1p(-max_false_rejection)
+    shares = max(1, counts.groupBy("stratum").agg(F.sum("n").alias("n")).where(F.col("n") >= least).count())
+
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        found = strictest_setting(rows[list(RULES)].to_numpy(), rows["n"].to_numpy(), max_false_rejection, error / shares)
+        return pd.DataFrame([(key[0], *cutoff) for cutoff in found.items()], columns=["stratum", "rule", "cutoff"])
+
+    # A stratum has at most one row for each setting.
+    return counts.groupBy("stratum").applyInPandas(fit, "stratum string, rule string, cutoff double")
 
 
 def judge_quality(

@@ -6,11 +6,12 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.llm.quality_model import quality_scores_of_dir, score_quality
-from shelfscope.llm.quality_rules import binomial_tail, fit_cutoffs, judge_quality, quality_rules_of_dir
+from shelfscope.llm.quality_rules import RULES, binomial_tail, fit_cutoffs, judge_quality, quality_rules_of_dir, strictest_setting
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -62,6 +63,28 @@ def test_cutoffs_respect_the_guarantee(spark):
     assert not any(s == "c" for s, _ in cutoffs)
 
 
+def test_few_good_documents_are_enough_for_all_rules(spark):
+    """Made-up measures: 220 good documents a stratum, none of which any cutoff
+    rejects, and a stratum too small for a guarantee."""
+    strata = ["a", "b", "c", "d"]
+    rows = [(s, 100, 500, 0, 0, 0) for s in strata for _ in range(220)] + [("e", 100, 500, 0, 0, 0)] * 100
+    good = spark.createDataFrame(rows, "stratum string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    strictest = {name: cutoffs[-1] for name, (_, cutoffs) in RULES.items()}
+    assert {(r.stratum, r.rule): r.cutoff for r in fit_cutoffs(good).collect()} == {(s, k): c for s in strata for k, c in strictest.items()}
+
+
+def test_joint_rejections_stay_within_the_guarantee():
+    """Made-up counts: each rule alone rejects few good documents, but never the
+    same ones, so that all three together would reject too many."""
+    last = [len(cutoffs) - 1 for _, cutoffs in RULES.values()]
+    never = [i + 1 for i in last]
+    first_over = np.array([never, *([last[k] if k == rule else never[k] for k in range(3)] for rule in range(3))])
+    n = np.array([982, 6, 6, 6])
+    found = strictest_setting(first_over, n, 0.02, 0.05)
+    rejected = sum(6 for name, (_, cutoffs) in RULES.items() if found[name] == cutoffs[-1])
+    assert 0 < rejected < 18 and binomial_tail(rejected, 1000, 0.02) <= 0.05
+
+
 def test_rules_on_odd_rows(spark):
     text = " ".join(f"word{i}" for i in range(60))
     rows = [(1, text, "en", 5), (1, text, "en", 5), (2, None, None, 5), (None, "", "en", None), (3, "a b\n" * 60, None, 1)]
