@@ -188,17 +188,20 @@ def _open_shingles(index: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _all_pairs_left(entries: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs of documents in different components that may still be linked."""
-    left = entries.where("component != main.component").select(
-        "shingle", *[F.col(c).alias(f"{c}_a") for c in ("group", "component", "size", "at", "doc")]
-    )
-    right = entries.select("shingle", "main", *[F.col(c).alias(f"{c}_b") for c in ("group", "component", "size", "at", "doc")])
+    entry = F.struct("doc", "group", "component", "size", "at")
+    left = entries.where("component != main.component").select("shingle", entry.alias("x"))
+    right = entries.select("shingle", "main", entry.alias("y"))
     # What two sets share is at most what their prefixes share, and all that follows in the shorter rest.
     at_most = F.col("n") + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) - 1
+    one_pair = [f"{c}_{side}" for side in "ab" for c in ("group", "component", "size")]
     matched = (
         left.join(right, "shingle")
-        .where("component_a != component_b AND (component_b = main.component OR doc_a < doc_b)")
-        .where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b"))
-        .groupBy("group_a", "component_a", "size_a", "group_b", "component_b", "size_b")
+        .where("x.component != y.component AND (y.component = main.component OR x.doc < y.doc)")
+        .where(F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size"))
+        # The main component differs by shingle, so the smaller document goes first to count a pair in one row.
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .select(*[F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in ("group", "component", "size", "at")])
+        .groupBy(*one_pair)
         .agg(F.count(F.lit(1)).alias("n"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
         .where((1 + similarity) * at_most >= similarity * (F.col("size_a") + F.col("size_b")))
     )

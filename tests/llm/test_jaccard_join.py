@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.llm.components import components
-from shelfscope.llm.jaccard_join import group_similar, similar_documents_of_dir
+from shelfscope.llm.jaccard_join import _all_pairs_left, _open_shingles, group_similar, similar_documents_of_dir
 
 
 def shingles(text):
@@ -67,6 +67,22 @@ def test_many_near_copies_and_shared_passages(spark):
     assert got == by_hand(texts)
 
 
+def pairs_left(spark, index: list[tuple], sets: list[tuple]) -> set:
+    index = spark.createDataFrame(index, "group long, size long, at int, shingle long")
+    sets = spark.createDataFrame(sets, "group long, component long, doc long")
+    return {tuple(r) for r in _all_pairs_left(_open_shingles(index, sets), sets, 0.75).collect()}
+
+
+def test_pair_under_shingles_with_different_main_components(spark):
+    """Groups 1 and 2 have 12 shingles and share the last three of their
+    prefixes of 4. Most entries of shingles 100 and 102 are of the first's
+    component, and most of shingle 101 of the second's."""
+    index = [(group, 12, at, 99 + at) for group in (1, 2) for at in (1, 2, 3)]
+    index += [(3, 40, 0, 100), (4, 40, 0, 101), (3, 40, 1, 102)]
+    sets = [(1, 1, 1), (2, 2, 2), (3, 1, 3), (4, 2, 4)]
+    assert pairs_left(spark, index, sets) == {(1, 2)}
+
+
 def test_odd_rows(spark):
     rows = [(5, "A b"), (3, "a  B"), (4, None), (2, ""), (2, ""), (7, " \n"), (None, "a b"), (None, None), (9, "x"), (9, "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
