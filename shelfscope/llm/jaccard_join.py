@@ -192,6 +192,7 @@ def _all_pairs_left(entries: DataFrame, sets: DataFrame, similarity: float) -> D
     left = entries.where("component != main.component").select("shingle", entry.alias("x"))
     right = entries.select("shingle", "main", entry.alias("y"))
     # What two sets share is at most what their prefixes share, and all that follows in the shorter rest.
+    # Sets of one group share the whole prefix, also what the index lacks, so nothing is ruled out for them.
     at_most = F.col("n") + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) - 1
     one_pair = [f"{c}_{side}" for side in "ab" for c in ("group", "component", "size")]
     matched = (
@@ -203,7 +204,7 @@ def _all_pairs_left(entries: DataFrame, sets: DataFrame, similarity: float) -> D
         .select(*[F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in ("group", "component", "size", "at")])
         .groupBy(*one_pair)
         .agg(F.count(F.lit(1)).alias("n"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
-        .where((1 + similarity) * at_most >= similarity * (F.col("size_a") + F.col("size_b")))
+        .where((F.col("group_a") == F.col("group_b")) | ((1 + similarity) * at_most >= similarity * (F.col("size_a") + F.col("size_b"))))
     )
     members = sets.select("group", "component", "doc")
     return (

@@ -83,6 +83,14 @@ def test_pair_under_shingles_with_different_main_components(spark):
     assert pairs_left(spark, index, sets) == {(1, 2)}
 
 
+def test_pair_of_one_group_with_few_indexed_shingles(spark):
+    """Group 1 has two sets of 12 shingles with the same prefix of 4, of which
+    only the last is also in another group."""
+    index = [(1, 12, 0, 1), (1, 12, 3, 100), (2, 40, 0, 100)]
+    sets = [(1, 1, 1), (1, 2, 2), (2, 3, 3)]
+    assert pairs_left(spark, index, sets) == {(1, 2)}
+
+
 def test_odd_rows(spark):
     rows = [(5, "A b"), (3, "a  B"), (4, None), (2, ""), (2, ""), (7, " \n"), (None, "a b"), (None, None), (9, "x"), (9, "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
