@@ -4,12 +4,14 @@ The vocabulary's split pattern never joins what a single space or line break
 separates, so a text's ids are those of its words, each with the separator
 before it, one after the other. The distinct words of a block are encoded
 together and put back in place with numpy. Texts with any other white space
-are encoded whole.
+are encoded whole. Texts that quote an added token, such as an end marker, go
+to the tokenizers library, which gives the token its own id.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,29 +70,42 @@ def _irregular(block: Block) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer file; strings that name
-    special tokens are ordinary text."""
+    """Encodes texts with a byte-level BPE tokenizer file, to the ids that the
+    tokenizers library gives without adding special tokens."""
 
     def __init__(self, path: str):
         import tiktoken
 
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {t["content"] for t in spec["added_tokens"]}
+        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         to_byte = _printable_bytes()
-        ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in added}
         self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.n_ids = max(ranks.values()) + 1
+        self.n_ids = max(*ranks.values(), *added.values()) + 1
+        self._path, self._library = path, None
+        self._added = [re.compile(re.escape(t.encode())) for t in added]
         self._bytes = np.zeros(self.n_ids, np.int64)
         self._bytes[list(ranks.values())] = list(map(len, ranks))
 
     def _whole(self, data: np.ndarray) -> np.ndarray:
         return np.array(self._bpe.encode_ordinary(data.tobytes().decode()), np.uint32)
 
+    def _with_added(self, data: np.ndarray) -> np.ndarray:
+        if self._library is None:
+            from tokenizers import Tokenizer
+
+            self._library = Tokenizer.from_file(self._path)
+        return np.array(self._library.encode(data.tobytes().decode(), add_special_tokens=False).ids, np.uint32)
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as 32-bit integers."""
         for block in blocks(texts, BLOCK_BYTES):
-            yield from self._encode_block(block)
+            # Texts lie end to end: a match may run across two of them and hide one that begins in the second.
+            found = [at for token in self._added for m in token.finditer(block.data) for at in (m.start(), m.end() - 1)]
+            quoting = set(np.searchsorted(block.offsets, found, "right") - 1)
+            for i, ids in enumerate(self._encode_block(block)):
+                yield self._with_added(block.data[block.offsets[i] : block.offsets[i + 1]]) if i in quoting else ids
 
     def _encode_block(self, block: Block) -> Iterator[np.ndarray]:
         odd = _irregular(block)

@@ -6,10 +6,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from shelfscope.llm.curve_packing import SEQUENCE, hilbert_keys, pack_documents, packed_documents_of_dir
+from shelfscope.llm.token_ids import Encoder
 
 
 def tokenizer_file() -> str:
@@ -22,7 +24,6 @@ def tokenizer_file() -> str:
 def check(rows, texts: list[tuple]):
     """Every id lies in one piece, and sequences are filled without gaps."""
     encoder = Tokenizer.from_file(tokenizer_file())
-    encoder.encode_special_tokens = True
     docs = {}
     for r in rows:
         docs.setdefault(r.doc_id, []).append(r)
@@ -49,6 +50,15 @@ def test_all_documents(spark, folder, request):
     check(packed_documents_of_dir(spark, folder, tokenizer_file()).collect(), texts)
 
 
+def test_added_tokens_have_their_own_id():
+    """Made-up texts that quote the end marker, or only parts of it."""
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "plain words", "<|endof", "text|> x", None, "<|endoftext |>", "é<|endoftext|>"]
+    library = Tokenizer.from_file(tokenizer_file())
+    got = [ids.tolist() for ids in Encoder(tokenizer_file()).encode(pa.array(texts))]
+    assert got == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert 50256 in got[0] and got[1] == [50256, 50256]
+
+
 def test_odd_texts(spark):
     texts = [(1, None), (2, ""), (3, "  two  spaces\t\n\n<|endoftext|> "), (4, "é ü  x"), (5, "word " * 5000), (None, "a")]
     df = spark.createDataFrame(texts, "doc_id long, text string")
