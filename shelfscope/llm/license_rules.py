@@ -28,7 +28,9 @@ SIGNATURES = r"""
 2 | gpl | gnu general public licen[sc]e
 2 | gpl | general public licen[sc]e
 3 | gpl-2.0 | gpl( version| v)? ?2( 0)?( only)? licen[sc]e
+3 | gpl-2.0 | gpl2( 0)?( only)? licen[sc]e
 3 | gpl-3.0 | gpl( version| v)? ?3( 0)?( only)? licen[sc]e
+3 | gpl-3.0 | gpl3( 0)?( only)? licen[sc]e
 2 | gpl | gpl licen[sc]e
 2 | gpl | gnu gpl licen[sc]e
 3 | lgpl-2.0 | gnu library general public licen[sc]e( version| v)? 2( 0)?
@@ -89,7 +91,8 @@ SIGNATURES = r"""
 2 | unlicense | unlicense
 2 | wtfpl | do what the fuck you want to public licen[sc]e
 2 | wtfpl | wtfpl licen[sc]e
-2 | beerware | beer ?ware licen[sc]e
+2 | beerware | beer ware licen[sc]e
+2 | beerware | beerware licen[sc]e
 2 | json | json licen[sc]e
 2 | curl | curl licen[sc]e
 2 | openssl | openssl licen[sc]e

@@ -63,6 +63,12 @@ def test_priority_and_containment(spark):
     assert spans == {("gpl", 3, 6), ("gpl-3.0", 2, 8)}
 
 
+def test_names_written_as_one_word(spark):
+    names = {"Beerware License": "beerware", "Beer-ware License": "beerware", "GPL2 License": "gpl-2.0", "GPL 2 License": "gpl-2.0", "GPL3 only licence": "gpl-3.0"}
+    df = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(df).collect()} == dict(enumerate(names.values()))
+
+
 def test_rules_are_sound():
     """Signatures compile, open with their keyword and hold one of the stems."""
     for _, _, _, keyword, signature in rules():
