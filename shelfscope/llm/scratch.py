@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _run_folder(spark: SparkSession) -> str:
+def run_folder(spark: SparkSession) -> str:
     """This application's own folder below spark.checkpoint.dir.
 
     Where the setting is absent, the session gets one inside its warehouse.
@@ -32,7 +32,7 @@ def stored(df: DataFrame) -> DataFrame:
     lost executor costs only the tasks that it ran.
     """
     spark = df.sparkSession
-    path = f"{_run_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = f"{run_folder(spark)}/table-{uuid.uuid4().hex}"
     if _open_steps:
         _open_steps[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
