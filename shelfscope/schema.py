@@ -66,6 +66,19 @@ FX_SCHEMA = T.StructType(
     ]
 )
 
+SKU_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("notice_id", T.LongType()),
+        T.StructField("division", T.StringType()),
+        T.StructField("old_sku", T.StringType()),
+        T.StructField("new_sku", T.StringType()),
+        T.StructField("effective_period", T.StringType()),
+    ]
+)
+
+# Shared by products that have no code of their own.
+PLACEHOLDER_SKU = "000000"
+
 # First and last month that the delivered feed spans.
 FEED_FIRST_PERIOD = "2025-01"
 FEED_LAST_PERIOD = "2026-12"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.schema import FEED_SCHEMA, FX_SCHEMA, snapshot_schema
+from shelfscope.schema import FEED_SCHEMA, FX_SCHEMA, SKU_CHANGES_SCHEMA, snapshot_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -69,3 +69,8 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published exchange rates, corrections included."""
     return read_parquet(spark, table_path(data_dir, "fx_rates"), FX_SCHEMA)
+
+
+def read_sku_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices that a product's code was replaced by another."""
+    return read_parquet(spark, table_path(data_dir, "sku_changes"), SKU_CHANGES_SCHEMA)

@@ -43,6 +43,10 @@ def source_root(spark: SparkSession, name: str, source: str) -> str:
     return shared_root(spark, "shelfscope", f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}")
 
 
+#: A table that is replaced as a whole has two copies, written in turn.
+_COPIES = ("copy-a", "copy-b")
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -51,8 +55,14 @@ def write_table(
 ) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return a scan of it.
 
-    With ``dynamic`` only the partitions present in ``df`` are replaced, which
-    is how a newer file replaces its own division and month and nothing else.
+    The new rows go to the copy that is not in use. Only once all are written
+    does an entry in the table's list of writes make it the current one, so a
+    write that fails, at whatever point, leaves the earlier rows in place.
+    ``read_table`` finds the current copy.
+
+    With ``dynamic`` the table has no copies, and only the partitions present in
+    ``df`` are replaced, which is how a newer file replaces its own division and
+    month and nothing else.
     """
     spark = df.sparkSession
     if partition_by:
@@ -64,36 +74,54 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    number, current = _last_write(spark, path)
+    following = _COPIES[current == _COPIES[0]]
+    writer.parquet(os.path.join(path, following))
+    fs, entry = _hadoop_path(spark, os.path.join(path, "_writes", f"{number + 1:09d}.{following}"))
+    fs.createNewFile(entry)
     return read_table(spark, path, df)
 
 
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
-    """Scan a stored table, with the schema and column order of ``like`` when
-    given (a partitioned write of no rows leaves no file to read one from)."""
+    """Scan the current copy of a stored table, with the schema and column order
+    of ``like`` when given (a partitioned write of no rows leaves no file to
+    read one from)."""
+    folder = os.path.join(path, _last_write(spark, path)[1])
     if like is None:
-        return spark.read.parquet(path)
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+        return spark.read.parquet(folder)
+    return spark.read.schema(like.schema).parquet(folder).select(*like.columns)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _last_write(spark: SparkSession, path: str) -> tuple[int, str]:
+    """Number and copy of the last completed write; (0, '') before the first."""
+    fs, entries = _hadoop_path(spark, os.path.join(path, "_writes"))
+    if not fs.exists(entries):
+        return 0, ""
+    number, copy = max(status.getPath().getName() for status in fs.listStatus(entries)).split(".")
+    return int(number), copy
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p = _hadoop_path(spark, path)
+    return fs.exists(p)
 
 
 def file_version(spark: SparkSession, path: str) -> str:
     """Size and time of a single file; empty for a folder, which may grow."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    fs, p = _hadoop_path(spark, path)
+    status = fs.getFileStatus(p)
     return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the caller created earlier in this run."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+    fs, p = _hadoop_path(spark, path)
+    fs.delete(p, True)

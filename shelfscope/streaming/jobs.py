@@ -22,7 +22,7 @@ from shelfscope.functions.periods import days_after_month_end, shift_period_text
 from shelfscope.functions.text import sku_tokens
 from shelfscope.operators import feed
 from shelfscope.operators.monthly import monthly_comparison
-from shelfscope.schema import AMOUNT, COUNTRIES, FEED_FIRST_PERIOD, FEED_LAST_PERIOD, FEED_SCHEMA, WIDE_AMOUNT
+from shelfscope.schema import COUNTRIES, FEED_FIRST_PERIOD, FEED_LAST_PERIOD, FEED_SCHEMA, WIDE_AMOUNT
 from shelfscope.sources.tables import table_exists, write_table
 from shelfscope.streaming.store import FeedStore, apply_batch
 
@@ -168,9 +168,7 @@ def stream_anomaly_alerts(
         write_table(comp, out, ["period"], dynamic=True)
 
     _run(stream.writeStream.foreachBatch(publish), os.path.join(root, "_checkpoint"))
-    if not table_exists(spark, out):
-        return None
-    cols = ["period", "sku", "country", "sales_prev", "sales_curr", "abs_change", "pct_change_pct", "anomaly_flag"]
-    return spark.read.parquet(out).select(*cols).where(F.col("anomaly_flag") != "Stable").withColumn(
-        "sales_prev", F.col("sales_prev").cast(AMOUNT)
-    )
+    found = monthly_comparison(store.empty("fact"), first, last)
+    if table_exists(spark, out):
+        found = spark.read.schema(found.schema).parquet(out).select(*found.columns)
+    return found.where(F.col("anomaly_flag") != "Stable")
