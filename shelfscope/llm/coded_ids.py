@@ -142,7 +142,9 @@ def _token_rows(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             columns = [batch.column("part"), pa.array(before), pa.array(sizes), ids, batch.column("id")]
             yield pa.RecordBatch.from_arrays(columns, ["part", "before", "size", "ids", "id"])
 
-    laid = docs.repartitionByRange("id", "text").sortWithinPartitions("id", "text").withColumn("part", F.spark_partition_id())
+    # Spark sends a sample of what it sorts by to the driver, so that is kept short.
+    begins = F.substr("text", F.lit(1), F.lit(32))
+    laid = docs.repartitionByRange("id", begins).sortWithinPartitions("id", "text").withColumn("part", F.spark_partition_id())
     return laid.mapInArrow(tokens, f"part int, before long, size long, ids binary, id {docs.schema['id'].dataType.simpleString()}")
 
 
