@@ -31,7 +31,7 @@ PREFIX_BYTES = (3, 6, 12)
 TOP_TERMS = 50
 SCALE = 1_000_000_000  #: shares are whole numbers of this
 PRIOR = 5  #: added to every count
-TABLE_BYTES = 8 << 20  #: of text in one table of terms
+TABLE_BYTES = 4 << 20  #: of text in one table of terms
 FILTER_BITS = 22
 CELLS = 2_000_000  #: terms times sources that a task compares at once
 
