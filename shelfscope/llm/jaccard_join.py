@@ -1,10 +1,11 @@
 """Group documents whose sets of word shingles overlap by a given share.
 
-A grouped prefix join. Shingles are ordered from rare to frequent; two sets
-that overlap enough share a shingle among the first few of each, their
-prefixes. Documents with the same prefix and size form one group, and groups
-are matched by the shingles of their prefixes. Matched groups are expanded and
-their members compared by their whole texts.
+A grouped prefix join. Shingles are ordered by the number of documents that
+have them; two sets that overlap enough share a shingle among the first few of
+each, their prefixes. So a document with enough shingles of its own meets no
+other, however much of it is common text. Documents with the same prefix and
+size form one group, and groups are matched by the shingles of their prefixes.
+Matched groups are expanded and their members compared by their whole texts.
 
 Only the grouping of documents by links is wanted, not every link, so documents
 that are already known to belong together are never compared again:
@@ -33,13 +34,14 @@ from shelfscope.llm.scratch import small, stored, tidy
 
 SHINGLE = 5
 WEIGHT_BITS = 16
+MANY = 1024  #: documents; a shingle is not counted further
+COMMON = 1 << 30  #: stands for the count of a shingle that is not counted at all
 
 
 def _shingle_weights(docs: DataFrame, text_col: str) -> np.ndarray:
     """How many shingles of the corpus fall into each of 65,536 buckets.
 
-    A frequent shingle makes its bucket stand out; the order only decides how
-    short the work is, never which links are found.
+    A shingle that holds a large share of them makes its bucket stand out.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,40 +77,128 @@ def shared_at_most(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(bounds, pa.int64())
 
 
-def _prefixes(weights: np.ndarray, similarity: float):
-    """A function from texts to set size, set digest, and prefix shingles."""
-    rank = np.argsort(np.argsort(weights, kind="stable")).astype(np.uint64)
-    kind = T.StructType(
-        [
-            T.StructField("n_shingles", T.LongType()),
-            T.StructField("digest", T.StringType()),
-            T.StructField("prefix", T.ArrayType(T.LongType())),
-            T.StructField("profile", T.BinaryType()),
-        ]
-    )
+class _Order:
+    """Places for shingles: a negative number for those of buckets that stand
+    out, by the bucket's weight, and the hash without its last bit for others."""
+
+    def __init__(self, weights: np.ndarray):
+        self.common = weights > weights.sum() // 4096 + 100
+        self.rank = np.argsort(np.argsort(weights, kind="stable")).astype(np.uint64)
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        bucket = (hashes >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
+        rest = hashes & np.uint64((1 << 63 - WEIGHT_BITS) - 1)
+        common = np.uint64(1 << 63) | self.rank[bucket] << np.uint64(63 - WEIGHT_BITS) | rest
+        return np.where(self.common[bucket], common, hashes >> np.uint64(1)).view(np.int64)
+
+
+_SET = T.StructType(
+    [
+        T.StructField("n_shingles", T.LongType()),
+        T.StructField("n_counted", T.LongType()),
+        T.StructField("digest", T.StringType()),
+        T.StructField("profile", T.BinaryType()),
+    ]
+)
 
-    @F.arrow_udf(kind)
-    def prefixes(texts: pa.Array) -> pa.Array:
-        sizes, digests, found, profiles, offsets = [], [], [np.zeros(0, np.int64)], [], [0]
+
+def _sets(order: _Order):
+    """A function from texts to the size of their sets, without common shingles
+    too, their digests and profiles."""
+
+    @F.arrow_udf(_SET)
+    def sets(texts: pa.Array) -> pa.Array:
+        rows = []
         for block in blocks(texts):
             hashes, first = shingle_sets(block, SHINGLE)
-            bucket = (hashes >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
-            # Rank of the bucket, then the rest of the hash: a total order that starts with rare shingles.
-            ordered = rank[bucket] << np.uint64(64 - WEIGHT_BITS) | hashes & np.uint64((1 << 64 - WEIGHT_BITS) - 1)
+            counted = np.concatenate([[0], np.cumsum(order.places(hashes) >= 0)])
             for lo, hi in zip(first, first[1:]):
-                n = int(hi - lo)
-                own = np.sort(ordered[lo:hi])
-                sums = [int(mix(own + np.uint64(salt)).sum()) for salt in (1, 2)] if n else [0, 0]
-                sizes.append(n)
-                digests.append(f"{sums[0]:016x}{sums[1]:016x}")
-                keep = n - int(np.ceil(similarity * n - 1e-9)) + 1 if n else 0
-                found.append(own[:keep].view(np.int64))
-                offsets.append(offsets[-1] + keep)
-                profiles.append(_profile(hashes[lo:hi]))
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found)))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), lists, pa.array(profiles, pa.binary())], kind.names)
+                own = hashes[lo:hi]
+                sums = [int(mix(own + np.uint64(salt)).sum()) if len(own) else 0 for salt in (1, 2)]
+                rows.append((int(hi - lo), int(counted[hi] - counted[lo]), f"{sums[0]:016x}{sums[1]:016x}", _profile(own)))
+        columns = list(zip(*rows)) or [()] * len(_SET)
+        types = [pa.int64(), pa.int64(), pa.string(), pa.binary()]
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], _SET.names)
+
+    return sets
+
 
-    return prefixes
+def _prefix_length(n, similarity: float, ceil=np.ceil):
+    return n - ceil(similarity * n - 1e-9) + 1
+
+
+def _places(order: _Order, similarity: float):
+    """A function from texts to the places of their shingles; of common ones,
+    only as many as the prefix can need."""
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def places(texts: pa.Array) -> pa.Array:
+        found, offsets = [np.zeros(0, np.int64)], [0]
+        for block in blocks(texts):
+            hashes, first = shingle_sets(block, SHINGLE)
+            every = order.places(hashes)
+            for lo, hi in zip(first, first[1:]):
+                own = every[lo:hi]
+                counted = own[own >= 0]
+                needed = int(max(0, _prefix_length(len(own), similarity) - len(counted))) if len(own) else 0
+                found += [counted, np.sort(own[own < 0])[:needed]] if needed else [counted]
+                offsets.append(offsets[-1] + len(counted) + needed)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found)))
+
+    return places
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by shingle and document, those whose shingle several
+    documents have, with their number up to ``MANY``. No more rows of one
+    shingle than that are held back at a time."""
+    shingle = doc = np.zeros(0, np.int64)
+    many = None
+    for batch in _with_end(batches):
+        last = batch is None
+        if not last:
+            shingle = np.concatenate([shingle, batch.column("shingle").to_numpy()])
+            doc = np.concatenate([doc, batch.column("doc").to_numpy()])
+        if not len(shingle):
+            continue
+        fresh = np.append(True, (shingle[1:] != shingle[:-1]) | (doc[1:] != doc[:-1]))
+        shingle, doc = shingle[fresh], doc[fresh]
+        starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+        sizes = np.diff(np.append(starts, len(shingle)))
+        count = np.repeat(np.minimum(sizes, MANY), sizes)
+        if many is not None:
+            count[shingle == many] = MANY
+        count[shingle < 0] = COMMON
+        done = len(shingle) if last or count[-1] >= MANY else starts[-1]
+        many = shingle[-1] if count[-1] >= MANY else None
+        out = np.flatnonzero(count[:done] > 1)
+        yield pa.RecordBatch.from_arrays([pa.array(doc[out]), pa.array(count[out]), pa.array(shingle[out])], ["doc", "n_docs", "shingle"])
+        shingle, doc = shingle[done:], doc[done:]
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
+def _prefixes(docs: DataFrame, sets: DataFrame, order: _Order, similarity: float) -> DataFrame:
+    """(doc, size, own, group, prefix) of the sets that share a shingle.
+
+    ``own`` shingles that no other set has come first; ``prefix`` holds what
+    follows them in the prefix. Sets with none of their own form one group if
+    their prefixes and sizes are equal.
+    """
+    texts = docs.join(small(sets.select(F.col("doc").alias("_id"))), "_id", "left_semi")
+    rows = texts.select(F.col("_id").alias("doc"), F.explode(_places(order, similarity)("_text")).alias("shingle"))
+    # Rows of a common shingle need no counting and go anywhere.
+    rows = rows.repartition(F.when(F.col("shingle") < 0, F.xxhash64("doc")).otherwise(F.col("shingle"))).sortWithinPartitions("shingle", "doc")
+    shared = stored(rows.select("shingle", "doc").mapInArrow(_shared, "doc long, n_docs long, shingle long"))
+    found = shared.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("n_docs", "shingle"))).alias("found")).join(sets, "doc")
+    own = F.col("n_counted") - F.size(F.filter("found", lambda x: x["n_docs"] < COMMON))
+    length = _prefix_length(F.col("n_shingles"), similarity, F.ceil)
+    found = found.withColumn("own", own).withColumn("prefix", F.slice("found.shingle", F.lit(1), F.greatest(F.lit(0), length - F.col("own")).cast("int")))
+    group = F.when(F.col("own") > 0, F.xxhash64("doc")).otherwise(F.xxhash64("n_shingles", "prefix"))
+    return stored(found.select("doc", F.col("n_shingles").alias("size"), "own", group.alias("group"), "prefix"))
 
 
 @F.arrow_udf(T.StructType([T.StructField("both", T.LongType()), T.StructField("either", T.LongType())]))
@@ -229,26 +319,24 @@ def group_similar(
     one joins the component of its text, if another row has that text.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
-    prefixes = _prefixes(_shingle_weights(docs, "_text"), similarity)
-    sized = stored(
-        docs.select("_id", prefixes("_text").alias("_p"))
-        .select("_id", "_p.*")
-        .withColumn("group", F.xxhash64("n_shingles", "prefix"))
+    order = _Order(_shingle_weights(docs, "_text"))
+    sized = stored(docs.select("_id", _sets(order)("_text").alias("_s")).select("_id", "_s.*"))
+    alike = sized.where("n_shingles > 0").groupBy("digest", "n_shingles", "n_counted").agg(F.min("_id").alias("doc")).where("doc IS NOT NULL")
+    alike = stored(alike)
+    prefixes = _prefixes(docs, alike, order, similarity)
+    sets = stored(
+        alike.join(prefixes.select("doc", "group"), "doc", "left").select("digest", F.coalesce("group", F.xxhash64("doc")).alias("group"), "doc")
     )
-    full = sized.where("n_shingles > 0")
-    sets = stored(full.groupBy("digest", "group").agg(F.min("_id").alias("doc")).where("doc IS NOT NULL"))
 
     crowded = sets.groupBy("group").agg(F.min("doc").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    entries = full.select("group", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("at", "shingle"))
+    entries = prefixes.select("group", "size", "own", F.posexplode("prefix").alias("place", "shingle"))
+    entries = entries.select("group", "size", (F.col("own") + F.col("place")).cast("int").alias("at"), "shingle")
     shared = entries.groupBy("shingle").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2")
     # A group of several sets has an entry of its own, which joins its members with each other.
-    inner = full.join(crowded, "group", "left_semi").select(
-        "group", F.col("n_shingles").alias("size"), F.lit(0).alias("at"), F.col("group").alias("shingle")
-    )
+    inner = prefixes.join(crowded, "group", "left_semi").select("group", "size", F.lit(0).alias("at"), F.col("group").alias("shingle"))
     index = stored(entries.join(shared.select("shingle"), "shingle").select(*inner.columns).unionByName(inner).distinct())
 
     profiles = sized.select("_id", "n_shingles", "profile")
-    
     links = _linked(sets.join(crowded, "group").select("a", F.col("doc").alias("b")), profiles, docs, similarity)
     gaining = True
     while True:

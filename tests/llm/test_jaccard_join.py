@@ -6,11 +6,13 @@ import itertools
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscope.llm import jaccard_join
 from shelfscope.llm.components import components
-from shelfscope.llm.jaccard_join import _all_pairs_left, _open_shingles, group_similar, similar_documents_of_dir
+from shelfscope.llm.jaccard_join import COMMON, MANY, _all_pairs_left, _open_shingles, group_similar, similar_documents_of_dir
 
 
 def shingles(text):
@@ -103,3 +105,33 @@ def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (103, 101), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert got == {i: 0 for i in range(61)} | {100: 100, 101: 100, 103: 100}
+
+
+def test_common_text_brings_no_documents_together(spark, monkeypatch):
+    """Invented texts of which 70% is one passage: none are linked, and none
+    are ever compared, however many there are."""
+    compared = []
+    monkeypatch.setattr(jaccard_join, "_linked", lambda pairs, *rest, own=jaccard_join._linked: compared.append(pairs.count()) or own(pairs, *rest))
+    rng = random.Random(5)
+    passage = [f"common{i}" for i in range(140)]
+    texts = {i: " ".join(passage + [f"w{rng.random()}" for _ in range(56)]) for i in range(1500)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert all(r.component_id == r.doc_id for r in group_similar(df).collect())
+    assert sum(compared) == 0
+
+
+def test_shared_shingles_across_batches():
+    """Shingles of one, two and very many documents, repeated rows among them,
+    cut into batches anywhere."""
+    rng = random.Random(1)
+    docs = {-3: [7], 1: [1], 2: [1, 2], 3: list(range(3 * MANY)), 4: [5, 5, 5], 5: [1, 2, 2, 9], 6: list(range(MANY - 1)), 7: [3]}
+    rows = [(s, d) for s in sorted(docs) for d in docs[s]]
+    want = {(d, COMMON if s < 0 else min(len(set(own)), MANY), s) for s, own in docs.items() for d in own if s < 0 or len(set(own)) > 1}
+    for size in (1, 3, 500, 10_000):
+        batches = []
+        while len(rows) > sum(map(len, batches)):
+            at = sum(map(len, batches))
+            part = rows[at : at + rng.randint(1, size)]
+            batches.append(pa.RecordBatch.from_pydict({"shingle": [s for s, _ in part], "doc": [d for _, d in part]}))
+        got = [tuple(r.values()) for batch in jaccard_join._shared(iter(batches)) for r in batch.to_pylist()]
+        assert set(got) == want
