@@ -2,8 +2,9 @@
 
 A suffix order cut off at ``DEPTH`` bytes: positions whose next ``DEPTH`` bytes
 are equal form one group, and such groups are exactly the repeated strings. The
-order is made by radix passes from the front, and what is unique after a pass
-needs no further one.
+groups are refined in passes that look at more and more of these bytes, as radix
+passes do, and what is unique after one pass takes no part in the next. Groups
+are made by hash, since only equality matters here.
 
 Of each ``DEPTH``-byte string only one position goes into the first pass: that
 of its ``DIGIT`` bytes with the smallest hash. Equal strings have it at the same
@@ -12,8 +13,10 @@ run of strings (about one row to 31 bytes).
 
 1. Runs are grouped by those ``DIGIT`` bytes; runs alone in their group go.
 2. Runs with equal bytes throughout are repetitions of the first of them.
-3. First runs that share their digit with other bytes around it are taken apart
-   into single strings, which are grouped by all their ``DEPTH`` bytes.
+3. First runs that share their digit with other bytes around it are grouped by
+   the digit with ``SIDE`` more bytes to its left, and to its right. Any string
+   of the run has one or the other whole.
+4. Strings within such longer matches are grouped by all their ``DEPTH`` bytes.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from shelfscope.llm.scratch import small, stored, tidy
 
 DEPTH = 100
 DIGIT = 40
+SIDE = (DEPTH - DIGIT) // 2
 
 _RUN = ("digit", "all", "first", "last")
 
@@ -90,6 +94,34 @@ def string_runs(texts: pa.Array) -> pa.Array:
     return _lists(offsets, found)
 
 
+_SIDES = ("left", "right", "at", "first", "last")
+
+
+@F.arrow_udf(T.StructType([T.StructField(c, T.ArrayType(T.LongType())) for c in _SIDES]))
+def surroundings(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+    """For the given runs of each text, where their digit is, and hashes of it
+    with ``SIDE`` more bytes on either side; NULL where the text ends before."""
+    found, offsets = {c: [] for c in _SIDES}, [0]
+    for block in blocks(texts):
+        own = [(firsts[block.first + i].values.to_numpy(), lasts[block.first + i].values.to_numpy()) for i in range(len(block))]
+        sizes = [len(first) for first, _ in own]
+        offsets.extend((offsets[-1] + np.cumsum(sizes)).tolist())
+        first, last = (np.concatenate(side) for side in zip(*own))
+        base, end = (np.repeat(block.offsets[k : k + len(block)], sizes) for k in (0, 1))
+        start = np.arange(max(0, len(block.data) - DIGIT + 1))
+        digits = range_hashes(block.data, start, start + DIGIT)
+        within = (base + first)[:, None] + np.arange(DEPTH - DIGIT + 1)
+        at = base + first + digits[within].argmin(axis=1) if len(first) else base
+        for side, lo, hi in (("left", at - SIDE, at + DIGIT), ("right", at, at + DIGIT + SIDE)):
+            inside = (lo >= base) & (hi <= end)
+            hashes = range_hashes(block.data, np.where(inside, lo, 0), np.where(inside, hi, 0)).view(np.int64)
+            found[side].append(pa.array(hashes, mask=~inside))
+        for name, values in (("at", at - base), ("first", first), ("last", last)):
+            found[name].append(pa.array(values))
+    lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.concat_arrays([pa.array([], pa.int64()), *found[c]])) for c in _SIDES]
+    return pa.StructArray.from_arrays(lists, list(_SIDES))
+
+
 @F.arrow_udf(T.StructType([T.StructField(c, T.ArrayType(T.LongType())) for c in ("all", "half", "start")]))
 def single_strings(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
     """All ``DEPTH``-byte strings that start within the given stretches of each
@@ -158,6 +190,27 @@ def _shared_runs(docs: DataFrame) -> DataFrame:
     return _several(stored(runs), "digit")
 
 
+@tidy
+def _longer_matches(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The parts of the given runs whose strings may occur more than once."""
+    apart = runs.groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_runs"))
+    rows = stored(
+        docs.join(apart, "_id")
+        .select("_id", surroundings("_text", F.col("_runs.first"), F.col("_runs.last")).alias("_s"))
+        .select("_id", F.inline(F.arrays_zip(*[f"_s.{c}" for c in _SIDES])))
+    )
+    marked = rows
+    for side in ("left", "right"):
+        often = rows.where(F.col(side).isNotNull()).groupBy(side).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        marked = marked.join(small(stored(often.select(side, F.lit(True).alias(f"{side}_often")))), side, "left")
+    # Strings that start SIDE bytes or more before the digit hold all of its left side, others all of its right.
+    return marked.select(
+        "_id",
+        F.when(F.col("left_often"), F.col("first")).otherwise(F.greatest("first", F.col("at") - SIDE + 1)).alias("first"),
+        F.when(F.col("right_often"), F.col("last")).otherwise(F.least("last", F.col("at") - SIDE)).alias("last"),
+    ).where("first <= last")
+
+
 @tidy
 def _shared_strings(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """Last pass: the strings of the given runs that occur more than once."""
@@ -184,7 +237,7 @@ def repeated_ranges(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
     mixed = firsts.groupBy("digit").agg(F.min("all").alias("a"), F.max("all").alias("b")).where("a != b").select("digit")
-    strings = _shared_strings(docs, firsts.join(mixed, "digit", "left_semi").select("earliest.*"))
+    strings = _shared_strings(docs, _longer_matches(docs, firsts.join(mixed, "digit", "left_semi").select("earliest.*")))
     earliest = strings.groupBy("all", "half").agg(F.min(F.struct("_id", "start")).alias("earliest"))
     single = (
         strings.join(earliest, ["all", "half"])
