@@ -12,8 +12,8 @@ that are already known to belong together are never compared again:
 
 1. Equal sets are one document from here on.
 2. Along each prefix shingle, every group is compared with a single other group
-   of another component, again and again while that finds links. This takes as
-   many comparisons as there are prefix entries, however frequent a shingle is.
+   of another component, ``ROUNDS`` times. This takes as many comparisons as
+   there are prefix entries, however frequent a shingle is.
 3. Shingles that still join groups of different components have all such pairs
    compared, so that no link is missed.
 """
@@ -34,6 +34,7 @@ from shelfscope.llm.scratch import small, stored, tidy
 
 SHINGLE = 5
 WEIGHT_BITS = 16
+ROUNDS = 2
 MANY = 1024  #: documents; a shingle is not counted further
 COMMON = 1 << 30  #: stands for the count of a shingle that is not counted at all
 
@@ -278,7 +279,7 @@ def _open_shingles(index: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _all_pairs_left(entries: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs of documents in different components that may still be linked."""
-    entry = F.struct("doc", "group", "component", "size", "at")
+    entry = F.struct("doc", "group", "component", "size", "own", "at")
     left = entries.where("component != main.component").select("shingle", entry.alias("x"))
     right = entries.select("shingle", "main", entry.alias("y"))
     # What two sets share is at most what their prefixes share, and all that follows in the shorter rest.
@@ -289,6 +290,11 @@ def _all_pairs_left(entries: DataFrame, sets: DataFrame, similarity: float) -> D
         left.join(right, "shingle")
         .where("x.component != y.component AND (y.component = main.component OR x.doc < y.doc)")
         .where(F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size"))
+        # Besides their own shingles, sets miss those that one of them has more of before a shingle they share, or after it.
+        .where(
+            (1 + similarity) * F.expr("least(x.at - x.own, y.at - y.own) + least(x.size - x.at, y.size - y.at)")
+            >= similarity * F.expr("x.size + y.size")
+        )
         # The main component differs by shingle, so the smaller document goes first to count a pair in one row.
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .select(*[F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in ("group", "component", "size", "at")])
@@ -330,31 +336,28 @@ def group_similar(
 
     crowded = sets.groupBy("group").agg(F.min("doc").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
     entries = prefixes.select("group", "size", "own", F.posexplode("prefix").alias("place", "shingle"))
-    entries = entries.select("group", "size", (F.col("own") + F.col("place")).cast("int").alias("at"), "shingle")
+    entries = entries.select("group", "size", "own", (F.col("own") + F.col("place")).cast("int").alias("at"), "shingle")
     shared = entries.groupBy("shingle").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2")
     # A group of several sets has an entry of its own, which joins its members with each other.
-    inner = prefixes.join(crowded, "group", "left_semi").select("group", "size", F.lit(0).alias("at"), F.col("group").alias("shingle"))
+    inner = prefixes.join(crowded, "group", "left_semi").select("group", "size", "own", F.lit(0).alias("at"), F.col("group").alias("shingle"))
     index = stored(entries.join(shared.select("shingle"), "shingle").select(*inner.columns).unionByName(inner).distinct())
 
     profiles = sized.select("_id", "n_shingles", "profile")
     links = _linked(sets.join(crowded, "group").select("a", F.col("doc").alias("b")), profiles, docs, similarity)
-    gaining = True
-    while True:
-        sets_now = _with_components(sets, links)
-        still = _open_shingles(index, sets_now)
-        outside = still.where("component != main.component")
-        if not gaining or (outside.agg(F.sum("n_all")).first()[0] or 0) <= 8 * still.count():
-            break
+    # Sets outside the index have no partner to look for.
+    sought = stored(sets.join(index.select("group").distinct(), "group", "left_semi"))
+    for _ in range(ROUNDS):
+        outside = _open_shingles(index, _with_components(sought, links)).where("component != main.component")
         # Each document meets the one that stands for the main component under most of its shingles.
-        nearest = stored(
+        nearest = (
             outside.groupBy("doc", F.col("main.doc").alias("other"))
             .count()
             .groupBy(F.col("doc").alias("a"))
             .agg(F.max_by("other", F.struct("count", "other")).alias("b"))
         )
-        more = _linked(nearest, profiles, docs, similarity)
-        links = links.unionByName(more)
-        gaining = 10 * more.count() >= nearest.count()
+        links = links.unionByName(_linked(nearest, profiles, docs, similarity))
+    sets_now = _with_components(sought, links)
+    still = _open_shingles(index, sets_now)
     links = links.unionByName(_linked(_all_pairs_left(still, sets_now, similarity), profiles, docs, similarity))
 
     named = _with_components(sets, links).groupBy("digest").agg(F.min("component").alias("component"))

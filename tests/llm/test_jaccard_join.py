@@ -70,7 +70,7 @@ def test_many_near_copies_and_shared_passages(spark):
 
 
 def pairs_left(spark, index: list[tuple], sets: list[tuple]) -> set:
-    index = spark.createDataFrame(index, "group long, size long, at int, shingle long")
+    index = spark.createDataFrame(index, "group long, size long, at int, shingle long").withColumn("own", F.lit(0))
     sets = spark.createDataFrame(sets, "group long, component long, doc long")
     return {tuple(r) for r in _all_pairs_left(_open_shingles(index, sets), sets, 0.75).collect()}
 
