@@ -33,7 +33,7 @@ SCALE = 1_000_000_000  #: shares are whole numbers of this
 PRIOR = 5  #: added to every count
 TABLE_BYTES = 4 << 20  #: of text in one table of terms
 FILTER_BITS = 22
-CELLS = 2_000_000  #: terms times sources that a task compares at once
+CELLS = 200_000  #: terms times sources that a task compares at once
 
 #: Terms are runs of ASCII letters and anything beyond ASCII.
 _SEPARATORS = np.ones(256, bool)
