@@ -168,6 +168,8 @@ def rules() -> list[tuple[int, int, str, str, str]]:
     for label in dict.fromkeys(r[1] for r in found if r[0] > 1):
         name = label.replace("-", " ").replace(".", " ")
         found.append((3, label, "spdx", f"spdx license identifier {name}"))
-        found.append((3, label, "license", f"license( id| name)? {name}"))
-        found.append((3, label, "licence", f"licence( id| name)? {name}"))
+        # A single word may well begin the next sentence: "lost her license. Ruby went home".
+        heading = "( id| name)?" if " " in name else " (id|name)"
+        found.append((3, label, "license", f"license{heading} {name}"))
+        found.append((3, label, "licence", f"licence{heading} {name}"))
     return [(i, *r) for i, r in enumerate(found)]

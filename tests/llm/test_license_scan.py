@@ -77,3 +77,14 @@ def test_rules_are_sound():
         assert signature.startswith(keyword)
         assert any(s.split(" ")[-1] in signature.replace("[sc]", "c") for s in STEMS) or "licen" in signature
     assert len(rules()) > 300
+
+
+def test_prose_after_the_word_license_names_none(spark):
+    """Sentences made up for the test: the next one begins with a word that is
+    also the name of a licence."""
+    names = {label for _, priority, label, *_ in rules() if priority > 1 and not set("-.") & set(label)}
+    names = sorted(names - {"unlicense"})  # which means nothing else
+    texts = [f"{said} {name.capitalize()} was not there." for name in names for said in ("You need a fishing license.", "She lost her driving licence;")]
+    assert len(texts) >= 50
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.labels for r in scan_licenses(docs).collect()} == {""}
