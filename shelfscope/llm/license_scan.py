@@ -53,7 +53,8 @@ def _rule_table(spark: SparkSession) -> DataFrame:
 
 
 def license_detections(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Detections as (id, rule, priority, label, start, end) in word positions.
+    """Detections as (id, text_hash, rule, priority, label, start, end) in word
+    positions. ``text_hash`` tells texts apart whose rows have no id, or the same.
 
     ``end`` is exclusive. Rule -1 (priority 0) marks the fixed phrases, all of
     whose places are returned; others come without those that lie within a
@@ -69,13 +70,14 @@ def license_detections(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     for stem in STEMS[1:]:
         # Stems of several words may be broken over lines or by punctuation.
         stems = stems | F.contains(lower, F.lit(stem.split(" ")[-1]))
-    split = held(docs.where(stems).select(F.col(id_col).alias("_id"), text.alias("_text")), ["_id"], _words=text_words(F.col("_text")))
+    split = held(docs.where(stems).select(F.col(id_col).alias("_id"), F.xxhash64(text).alias("text_hash"), text.alias("_text")), ["_id", "text_hash"], _words=text_words(F.col("_text")))
     hits = F.filter(
         F.transform("_words", lambda w, i: F.when(F.array_contains(keywords, w), i)), lambda i: i.isNotNull()
     )
-    hits = held(split, ["_id", "_words"], _hits=hits)
+    hits = held(split, ["_id", "text_hash", "_words"], _hits=hits)
     stretches = hits.select(
         "_id",
+        "text_hash",
         F.inline(
             F.transform(
                 "_hits",
@@ -93,6 +95,7 @@ def license_detections(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .where(F.col("_match") != "")
         .select(
             F.col("_id").alias(id_col),
+            "text_hash",
             "rule",
             "priority",
             "label",
@@ -102,7 +105,7 @@ def license_detections(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .distinct()
     )
     before = (
-        Window.partitionBy(id_col)
+        Window.partitionBy(id_col, "text_hash")
         .orderBy("start", F.desc("end"), F.desc("priority"), "rule")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -118,7 +121,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``labels`` joins the labels of phrases and surviving rules, sorted;
     ``score`` is the confidence of the best surviving rule, 0 without any.
-    Without a phrase, ``first_word`` and ``last_word`` are NULL.
+    Without a phrase, ``first_word`` and ``last_word`` are NULL. Rows without an
+    id, or with the same one, are judged each by its own text.
     """
     phrase = F.col("rule") == -1
     label = lambda c: F.array_join(F.sort_array(F.collect_set(c)), ",")
@@ -127,7 +131,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         confidence = F.when(F.col("priority") == p, value).otherwise(confidence)
     per_doc = (
         license_detections(docs, id_col, text_col)
-        .groupBy(F.col(id_col).alias("_id"))
+        .groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"))
         .agg(
             F.count(F.when(phrase, 1)).alias("n_base"),
             F.min(F.when(phrase, F.col("start"))).cast("long").alias("first_word"),
@@ -138,11 +142,13 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         )
     )
     words = docs.select(
-        F.col(id_col), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("n_words")
+        F.col(id_col),
+        F.xxhash64(text_col).alias("text_hash"),
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
     )
     return (
-        words.join(per_doc, F.col(id_col) == F.col("_id"), "left")
-        .drop("_id")
+        words.join(per_doc, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+        .drop("_id", "_hash", "text_hash")
         .fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
     )
 

@@ -173,8 +173,10 @@ def judge_quality(
     stratum_col: str = "lang",
     max_false_rejection: float = 0.02,
     error: float = 0.05,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The measures of every document, ``base_failed`` and ``kept``.
+    """The measures of every document, ``base_failed`` and ``kept``, and the
+    columns ``carried`` along.
 
     ``labels`` has ``id_col`` and ``quality`` (1 for good). Documents with
     NULL as stratum form a stratum of their own. NULL and empty texts have no
@@ -186,8 +188,9 @@ def judge_quality(
             F.col(id_col),
             F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"),
             text_measures(text_col).alias("_m"),
+            *carried,
         )
-        .select(id_col, "stratum", "_m.*")
+        .select(id_col, "stratum", "_m.*", *carried)
         .withColumn("base_failed", base_failed())
     )
     good_ids = labels.where("quality = 1").select(id_col).distinct()
@@ -201,7 +204,7 @@ def judge_quality(
     return (
         measured.join(small(stored(wide)), "stratum", "left")
         .withColumn("kept", ~F.col("base_failed") & ~F.when(F.col("base_failed"), F.lit(False)).otherwise(over))
-        .select(id_col, *MEASURES, "base_failed", "kept", F.col("stratum"))
+        .select(id_col, *MEASURES, "base_failed", "kept", F.col("stratum"), *carried)
     )
 
 

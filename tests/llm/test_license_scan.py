@@ -63,6 +63,12 @@ def test_priority_and_containment(spark):
     assert spans == {("gpl", 3, 6), ("gpl-3.0", 2, 8)}
 
 
+def test_rows_without_an_id_keep_their_phrases(spark):
+    rows = [(None, "MIT license"), (None, "no terms"), (None, "Apache License"), (1, "MIT license, MIT license"), (1, "nothing")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_base, r.base_labels) for r in got) == [(0, 0, ""), (0, 1, "apache"), (0, 1, "mit"), (1, 0, ""), (1, 2, "mit")]
+
+
 def test_names_written_as_one_word(spark):
     names = {"Beerware License": "beerware", "Beer-ware License": "beerware", "GPL2 License": "gpl-2.0", "GPL 2 License": "gpl-2.0", "GPL3 only licence": "gpl-3.0"}
     df = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")
