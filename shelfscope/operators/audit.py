@@ -98,8 +98,12 @@ def drift_summary(drift: DataFrame, attrs: list[str] = ATTRS) -> DataFrame:
 
 
 def normalized_attribute_drift(wide: DataFrame, attrs: list[str] = ATTRS) -> DataFrame:
-    """Drift that remains once case, white space and Unicode form are ignored."""
-    valid = wide.where(is_valid_sku(F.col("sku")))
+    """Drift that remains once case, white space and Unicode form are ignored.
+
+    Only SKUs whose values differ as written can still differ then, so only
+    their rows are normalised, which takes Python.
+    """
+    valid = wide.join(attribute_drift(wide, attrs).select("sku"), "sku", "left_semi")
     normal = valid.select("sku", *[normal_text(F.col(a)).alias(a) for a in attrs])
     counts = _distinct_counts(normal, ["sku"], attrs)
     return counts.where(_any_over_one(attrs))

@@ -5,8 +5,9 @@ A division sends one file per month and sometimes resends it; some files were
 loaded twice. The file catalog (one row per file_id) is tiny next to the rows,
 so every version decision is made on it and applied to the rows with a semi
 join that adaptive execution turns into a broadcast when the catalog is small.
-Rows are deduplicated on (file_id, line_no), which hashes evenly even when one
-file or one product code holds a large share of the rows.
+Only the files that were loaded twice are deduplicated, on (file_id, line_no),
+which hashes evenly even when one file or one product code holds a large share
+of the rows; lines of other files are not shuffled.
 """
 
 from __future__ import annotations
@@ -49,8 +50,12 @@ def file_version(file_name: Column) -> Column:
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); copies of a line are identical."""
-    return feed.dropDuplicates(LINE_KEY)
+    """One row per (file_id, line_no); copies of a line are identical.
+
+    As they are, period and code can be part of the key, which lets filters on
+    them reach the scan.
+    """
+    return feed.dropDuplicates([*LINE_KEY, "period", "sku"])
 
 
 def file_catalog(feed: DataFrame) -> DataFrame:
@@ -75,15 +80,19 @@ def rank_versions(files: DataFrame) -> DataFrame:
 
 
 def current_files(feed: DataFrame) -> DataFrame:
-    """file_id of the current file of every (division, period)."""
-    files = feed.select(*FILE_COLUMNS).dropDuplicates(["file_id"])
-    return rank_versions(files).where(F.col("version_rank") == 1).select("file_id")
+    """file_id of the current file of every (division, period), and whether it
+    was loaded more than once."""
+    current = rank_versions(file_catalog(feed)).where(F.col("version_rank") == 1)
+    return current.select("file_id", (F.col("raw_rows") > F.col("lines")).alias("reloaded"))
 
 
 def current_lines(feed: DataFrame) -> DataFrame:
-    """Distinct lines of current files; superseded versions are left out
-    before the deduplication shuffle, so they never move."""
-    return distinct_lines(feed.join(current_files(feed), "file_id", "left_semi"))
+    """Distinct lines of current files. Superseded versions are left out first,
+    and only files that were loaded more than once are deduplicated."""
+    current = current_files(feed)
+    once = feed.join(current.where("NOT reloaded"), "file_id", "left_semi")
+    again = feed.join(current.where("reloaded"), "file_id", "left_semi")
+    return once.unionByName(distinct_lines(again))
 
 
 def malformed_any(columns: list[str] = COUNTRY_COLUMNS) -> Column:
@@ -433,7 +442,9 @@ def missing_attributes(tokens: DataFrame, product: DataFrame, attrs: list[str] =
 def sku_history(curated: DataFrame, sku: str) -> DataFrame:
     """Curated rows whose split SKU cell holds the token, with a row total."""
     token = sku.strip(" ")
-    return curated.where(F.array_contains(sku_tokens(F.col("sku")), token)).select(
+    # The plain text search reaches the scan; the exact one follows on what is left.
+    found = curated.where(F.col("sku").contains(token)).where(F.array_contains(sku_tokens(F.col("sku")), token))
+    return found.select(
         "period", "division", "file_id", "line_no", "brand", "name", "category", "collection", "url",
         row_total().alias("total"),
     )

@@ -127,6 +127,14 @@ def _model(spark: SparkSession, data_dir: str) -> FeedModel:
     return FeedModel.from_dir(spark, data_dir)
 
 
+def _stored_model(spark: SparkSession, data_dir: str, query: str) -> FeedModel:
+    """The model with its curated rows stored for a query that reads them several
+    times, so that the delivered files are ingested once."""
+    m = _model(spark, data_dir)
+    m.curated = write_table(m.curated, os.path.join(_root(spark, data_dir), "curated_for", query))
+    return m
+
+
 # Query functions of (spark, data_dir).
 
 def run_feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,12 +197,12 @@ def grain_violations_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_reconciliation_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _stored_model(spark, data_dir, "model_reconciliation")
     return feed.model_reconciliation(m.curated, m.tokens, m.fact)
 
 
 def missing_attributes_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _stored_model(spark, data_dir, "missing_attributes")
     return feed.missing_attributes(m.tokens, m.product)
 
 
@@ -227,12 +235,12 @@ def star_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_of_dir(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _stored_model(spark, data_dir, "top_products")
     return monthly.top_products(m.fact, m.product, n)
 
 
 def hierarchy_rollup_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _stored_model(spark, data_dir, "hierarchy_rollup")
     return monthly.hierarchy_rollup(m.fact, m.product)
 
 
@@ -241,7 +249,7 @@ def division_share_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_mix_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _stored_model(spark, data_dir, "category_mix")
     return monthly.category_mix(m.fact, m.product)
 
 
@@ -255,7 +263,7 @@ def monthly_anomaly_counts_of_dir(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def monthly_new_disappeared_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _stored_model(spark, data_dir, "monthly_new_disappeared")
     return monthly.monthly_new_disappeared(m.comparison, m.product)
 
 
@@ -264,7 +272,7 @@ def rolling_3m_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yoy_brand_growth_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _stored_model(spark, data_dir, "yoy_brand_growth")
     return monthly.yoy_brand_growth(m.fact, m.product)
 
 
@@ -281,7 +289,7 @@ def launch_cohorts_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonality_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _stored_model(spark, data_dir, "seasonality")
     return monthly.seasonality_index(m.fact, m.product)
 
 
@@ -298,7 +306,7 @@ def name_drift_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_concentration_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _stored_model(spark, data_dir, "brand_concentration")
     return monthly.brand_concentration(m.fact, m.product)
 
 
@@ -329,7 +337,7 @@ def country_share_usd_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_performance_usd_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _stored_model(spark, data_dir, "brand_performance_usd")
     return fx.brand_performance_usd(_usd(spark, data_dir, m), m.product)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import is_valid_sku
 from shelfscope.operators import audit, compare, feed, reconcile, report, skew, staged
-from shelfscope.schema import SNAPSHOT_COLUMNS, snapshot_schema
+from shelfscope.schema import SNAPSHOT_COLUMNS, TEXT_COLUMNS, snapshot_schema
 from shelfscope.sources.readers import read_parquet, read_snapshot_csv, read_staged_pair, table_path
 from shelfscope.sources.tables import source_root, write_table
 
@@ -205,7 +205,11 @@ def run_period_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_snapshot_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_audit_job(spark, _model(spark, data_dir).wide, _job_root(spark, data_dir))
+    """Store the stacked text columns, which all lists of the audit read; amounts
+    are left out, so a malformed one does not stop the audit."""
+    root = _job_root(spark, data_dir)
+    texts = _model(spark, data_dir).wide.select("month_label", *TEXT_COLUMNS)
+    return snapshot_audit_job(spark, write_table(texts, os.path.join(root, "audit", "stacked_texts")), root)
 
 
 def run_model_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
