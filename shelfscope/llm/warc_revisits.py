@@ -103,11 +103,12 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
     own = F.coalesce("headers", F.create_map().cast("map<string,string>"))
     changes = F.map_filter(own, lambda k, _: ~k.isin(*FIXED_HEADERS))
     kept = F.map_filter(F.coalesce("_stored", F.create_map().cast("map<string,string>")), lambda k, _: ~F.map_contains_key(changes, k))
+    revisits = stored(captures.where("NOT _full").select("record_id", "url", "captured_at", "headers").join(matches, "record_id", "left"))
+    # Revisits without an earlier response would all meet under NULL in the join.
+    alone = revisits.where("source_id IS NULL")
     return (
-        captures.where("NOT _full")
-        .select("record_id", "url", "captured_at", "headers")
-        .join(matches, "record_id", "left")
-        .join(sources, "source_id", "left")
+        revisits.join(sources, "source_id")
+        .unionByName(alone, allowMissingColumns=True)
         .withColumn("resolved", F.col("source_id").isNotNull() & agrees)
         .select(
             "record_id",
