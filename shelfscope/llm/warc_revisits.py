@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.llm.scratch import stored
+from shelfscope.llm.scratch import small, stored
 
 #: Headers that describe the stored payload or the connection; a 304 never
 #: changes them.
@@ -93,8 +93,12 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
         canonical_url(F.col("url")).alias("_key"), (F.col("status") == 200).alias("_full"),
     )
     matches = stored(_latest_full(captures.where("_key IS NOT NULL AND captured_at IS NOT NULL"), slice_seconds))
-    sources = captures.where("_full").select(
-        F.col("record_id").alias("source_id"), F.col("headers").alias("_stored"), F.col("payload").alias("_payload")
+    # Responses that no revisit stands for stay where they are.
+    wanted = small(stored(matches.where("source_id IS NOT NULL").select("source_id").distinct()))
+    sources = (
+        captures.where("_full")
+        .select(F.col("record_id").alias("source_id"), F.col("headers").alias("_stored"), F.col("payload").alias("_payload"))
+        .join(wanted, "source_id", "left_semi")
     )
     agrees = F.lit(True)
     for name in VALIDATORS:
