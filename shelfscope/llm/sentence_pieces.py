@@ -3,11 +3,13 @@
 A Viterbi search over the positions of a text. In a byte-pair model, pieces
 may follow each other only if merging their joint text would end in just these
 two; then every position has a single best piece that ends there, and the path
-back from the end is what merging the whole text gives. The search keeps a
-window of positions no longer than pieces require: as soon as the paths back
-from all positions that a later piece can start at meet in one boundary, the
-ids before it are final and leave the window. So texts of any length take
-little memory.
+back from the end is what merging the whole text gives. The search reads the
+text through a window of a few times the longest piece. As soon as the paths
+back from all positions that a later piece can start at meet in one boundary,
+the ids before it are final and leave the window. No piece reaches over the
+start of a word, so at the latest all paths meet there; what a word gives is
+therefore kept for its next occurrence. So texts of any length need little
+memory besides their ids.
 """
 
 from __future__ import annotations
@@ -15,8 +17,10 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +28,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACE = "▁"  #: stands for a space inside pieces
-KEPT_WORDS = 500_000
+KEPT_WORDS = 750_000  #: words whose ids a worker keeps; then it starts anew
+KEPT_PAIRS = 1_000_000  #: the same for pairs of pieces
+LONG_WORD = 64  #: longer ones are not kept
+BLOCK = 1_000_000  #: characters of a text that are split into words at a time
+
+
+class Kept(dict):
+    """Results of a function by argument, forgotten when there are too many."""
+
+    def __init__(self, function, limit: int):
+        super().__init__()
+        self.function, self.limit = function, limit
+
+    def __missing__(self, key):
+        found = self.function(key)
+        if len(self) >= self.limit:
+            self.clear()
+        self[key] = found
+        return found
 
 
 class PieceModel:
@@ -49,17 +71,20 @@ class PieceModel:
             self.plain[i] = bytes([b])
         self.halves = {p: self._last_merge(p) for p in self.ranks if len(p) > 1}
         # A piece that merging never makes cannot be part of a path.
-        self.ids = {p: i for p, (_, i) in self.ranks.items() if len(p) == 1 or self.halves[p]}
-        self.longest = max(map(len, self.ids), default=1)
-        sizes: dict[str, set[int]] = {}
-        for p in self.ids:
-            sizes.setdefault(p[-3:], set()).add(len(p))
-        self.sizes = {ending: sorted(own, reverse=True) for ending, own in sizes.items()}
-        self._follow: dict[tuple[str, str], bool] = {}
-        self._words: dict[str, list[int]] = {}
+        ids = {p: i for p, (_, i) in self.ranks.items() if len(p) == 1 or self.halves[p]}
+        self.longest = max(map(len, ids), default=1)
+        self.sizes = [len(p) for p in self.texts]
+        self.characters = {p: i for p, i in ids.items() if len(p) == 1}
+        self.endings = ahocorasick.Automaton()  # finds all longer pieces that end at a position, the longest first
+        for p, i in ids.items():
+            if len(p) > 1:
+                self.endings.add_word(p, (i, len(p)))
+        self.endings.make_automaton()
+        self._follow = Kept(lambda pair: self.may_follow(*(self.texts[i] for i in divmod(pair, len(self.texts)))), KEPT_PAIRS)
+        self._words = Kept(self._whole, KEPT_WORDS)
         crossing = re.compile(f"[^{SPACE}]{SPACE}")
         # No piece reaches over the start of a word, unless the model says so.
-        self._unit = re.compile(".+" if any(crossing.search(p) for p in self.ids) else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.S)
+        self._unit = re.compile(".+" if any(crossing.search(p) for p in ids) else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.S)
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two pieces whose merging makes this one."""
@@ -91,59 +116,91 @@ class PieceModel:
             else:
                 before, b = (rank(b), 2), self.halves[b][0]
 
-    def search(self, text: str) -> Iterator[int]:
-        """Ids of a text whose spaces are marked, given out as they are final."""
-        ids, longest, follow, sizes = self.ids, self.longest, self._follow, self.sizes
-        best, base = [(0, "")], 0  # for each position of the window: where its piece starts, and the piece
-        for end in range(1, len(text) + 1):
-            found = (end - 1, text[end - 1])
-            # Pieces that end here, from long to short.
-            for size in (*sizes.get(text[max(0, end - 3) : end], ()), 2, 1):
-                start = end - size
-                piece = text[start:end]
-                if start >= 0 and piece in ids:
-                    pair = (best[start - base][1], piece)
-                    fits = not pair[0] or pair[0] not in ids or follow.get(pair)
-                    if fits is None:
-                        fits = follow[pair] = self.may_follow(*pair)
-                    if fits:
-                        found = (start, piece)
-                        break
-            best.append(found)
-            if len(best) > 4 * longest:
-                alive = set(range(end - longest + 1, end + 1))
-                while len(alive) > 1 and max(alive) > base:
-                    last = max(alive)
-                    alive.remove(last)
-                    alive.add(best[last - base][0])
-                (meeting,) = alive
+    def search(self, text: str) -> Iterator[bytes]:
+        """Ids of a text whose spaces are marked, as 32-bit integers, given out
+        as soon as they are final."""
+        best, base, step = [-1], 0, 4 * self.longest
+        for begin in range(0, len(text), step):
+            end = min(begin + step, len(text))
+            self._extend(best, base, text, begin, end)
+            if end < len(text):
+                meeting = self._meeting(best, base, end)
                 if meeting > base:
-                    yield from self._path(best, base, meeting)
+                    yield self._path(text, best, base, meeting)
                     best, base = best[meeting - base :], meeting
-        yield from self._path(best, base, len(text))
-
-    def _path(self, best: list[tuple[int, str]], base: int, end: int) -> list[int]:
-        pieces = []
+        yield self._path(text, best, base, len(text))
+
+    def _whole(self, word: str) -> bytes:
+        """The same for a word that is no longer than the window."""
+        best = [-1]
+        self._extend(best, 0, word, 0, len(word))
+        return self._path(word, best, 0, len(word))
+
+    def _extend(self, best: list[int], base: int, text: str, begin: int, end: int) -> None:
+        """Add the pieces that end at ``begin + 1`` to ``end`` to the window
+        ``best``, which holds the piece that ends at each position from ``base``
+        on, and -1 where none does."""
+        character, follow, n = self.characters.get, self._follow, len(self.texts)
+        best += [character(c, -1) for c in text[begin:end]]
+        if not self.longest > 1:
+            return
+        settled, before = begin - 1, 1 - base
+        for at, (piece, size) in self.endings.iter(text, max(0, begin - self.longest), end):
+            if at > settled:
+                left = best[at - size + before]
+                if left < 0 or at + 1 == size or follow[left * n + piece]:
+                    best[at + before] = piece
+                    settled = at
+
+    def _meeting(self, best: list[int], base: int, end: int) -> int:
+        """The last boundary on the paths from all positions where a piece that
+        ends after ``end`` can start."""
+        alive = set(range(max(base, end - self.longest + 1), end + 1))
+        while len(alive) > 1:
+            last = max(alive)
+            alive.remove(last)
+            piece = best[last - base]
+            alive.add(last - (self.sizes[piece] if piece >= 0 else 1))
+        return alive.pop()
+
+    def _path(self, text: str, best: list[int], base: int, end: int) -> bytes:
+        """Ids of the pieces on the way back from ``end`` to ``base``."""
+        ids, sizes = [], self.sizes
         while end > base:
-            end, piece = best[end - base]
-            pieces.append(piece)
-        return [i for p in reversed(pieces) for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]
+            piece = best[end - base]
+            if piece >= 0:
+                ids.append(piece)
+                end -= sizes[piece]
+            else:
+                ids += [self.bytes[b] for b in reversed(text[end - 1].encode())]
+                end -= 1
+        ids.reverse()
+        return array("i", ids).tobytes()
+
+    def stream(self, text: str) -> Iterator[bytes]:
+        """Ids of a text as 32-bit integers, given out while it is read."""
+        text = text and SPACE + text.replace(" ", SPACE)
+        at = 0
+        while at < len(text):
+            # A block ends where a word starts; the last word of the text has no such end.
+            words = self._unit.findall(text, at, at + BLOCK)
+            if at + BLOCK < len(text) and len(words) > 1:
+                words.pop()
+            elif at + BLOCK < len(text):
+                words = [self._unit.match(text, at)[0]]
+            at += sum(map(len, words))
+            if max(map(len, words)) <= LONG_WORD:
+                yield b"".join(map(self._words.__getitem__, words))
+            else:
+                for word in words:
+                    if len(word) <= LONG_WORD:
+                        yield self._words[word]
+                    else:
+                        yield from self.search(word)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text; none for an empty one."""
-        if not text:
-            return []
-        ids, known = [], self._words
-        for word in self._unit.findall(SPACE + text.replace(" ", SPACE)):
-            own = known.get(word)
-            if own is None:
-                own = list(self.search(word))
-                if len(word) <= 64:
-                    if len(known) >= KEPT_WORDS:
-                        known.clear()
-                    known[word] = own
-            ids += own
-        return ids
+        return np.frombuffer(b"".join(self.stream(text)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids."""
@@ -164,7 +221,7 @@ def encode_pieces(text: Column, path: str) -> Column:
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         model = _model(path)
-        lists = [np.array(model.encode(t.as_py() or ""), np.int32) for t in texts]
+        lists = [model.encode(t.as_py() or "") for t in texts]
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *lists])))
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 import sentencepiece
 
-from shelfscope.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces, pieces_of_dir
+from shelfscope.llm import sentence_pieces
+from shelfscope.llm.sentence_pieces import SPACE, Kept, PieceModel, decode_pieces, encode_pieces, pieces_of_dir
 
 
 @pytest.fixture(scope="module")
@@ -39,17 +41,28 @@ def test_odd_texts(spark, model_file):
         assert r.back == (r.text or "")
 
 
-def test_ids_come_before_the_end(model_file):
-    """The window stays short: early ids are given out while text is left."""
+@pytest.mark.parametrize("text", ["abcdefgh" * 500, "the window stays short while prose goes by. " * 100])
+def test_ids_come_before_the_end(model_file, text):
+    """The window stays short: ids leave it as soon as all paths meet."""
     model = PieceModel(model_file)
-    text = "abcdefgh" * 500
+    marked = SPACE + text.replace(" ", SPACE)
+    parts = [np.frombuffer(part, np.int32) for part in model.search(marked)]
+    assert len(parts) > len(marked) / (8 * model.longest)
+    assert max(sum(model.sizes[i] for i in part) for part in parts) <= 6 * model.longest
+    expected = sentencepiece.SentencePieceProcessor(model_file=model_file).encode(text)
+    assert np.concatenate(parts).tolist() == expected == model.encode(text).tolist()
 
-    class Watched(str):
-        last = 0
 
-        def __getitem__(self, key):
-            Watched.last = max(Watched.last, key.stop if isinstance(key, slice) else key)
-            return str.__getitem__(self, key)
+def test_texts_of_several_blocks(model_file, monkeypatch):
+    """Where a block of a long text ends makes no difference."""
+    monkeypatch.setattr(sentence_pieces, "BLOCK", 50)
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    model = PieceModel(model_file)
+    for text in ["one two  three   four " * 40, "a" * 500 + " b " * 90, " " * 333, "short " * 8 + "longer" * 60 + " end", "x" * 49, "x" * 50]:
+        assert model.encode(text).tolist() == library.encode(text), text
+
 
-    next(model.search(Watched(text)))
-    assert Watched.last < 6 * model.longest
+def test_kept_results_are_bounded():
+    kept = Kept(lambda n: -n, 3)
+    assert [kept[n] for n in [1, 2, 3, 1, 4, 2]] == [-1, -2, -3, -1, -4, -2]
+    assert len(kept) <= 3
