@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,14 +36,17 @@ BLOCK = 1_000_000  #: characters of a text that are split into words at a time
 
 
 class Kept(dict):
-    """Results of a function by argument, forgotten when there are too many."""
+    """Results of a function by argument, forgotten when there are too many.
+    Those of texts longer than ``longest`` are not kept."""
 
-    def __init__(self, function, limit: int):
+    def __init__(self, function, limit: int, longest: int | None = None):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.longest = function, limit, longest
 
     def __missing__(self, key):
         found = self.function(key)
+        if self.longest and len(key) > self.longest:
+            return found
         if len(self) >= self.limit:
             self.clear()
         self[key] = found
@@ -66,9 +70,10 @@ class PieceModel:
                 self.bytes[int(piece[3:5], 16)] = i
             elif plain:
                 self.ranks[piece] = (-model.get_score(i), i)
-        self.plain = [p.replace(SPACE, " ").encode() for p in self.texts]
+        plain = [p.replace(SPACE, " ").encode() for p in self.texts]
         for b, i in self.bytes.items():
-            self.plain[i] = bytes([b])
+            plain[i] = bytes([b])
+        self.plain = pa.array(plain, pa.binary())
         self.halves = {p: self._last_merge(p) for p in self.ranks if len(p) > 1}
         # A piece that merging never makes cannot be part of a path.
         ids = {p: i for p, (_, i) in self.ranks.items() if len(p) == 1 or self.halves[p]}
@@ -81,7 +86,7 @@ class PieceModel:
                 self.endings.add_word(p, (i, len(p)))
         self.endings.make_automaton()
         self._follow = Kept(lambda pair: self.may_follow(*(self.texts[i] for i in divmod(pair, len(self.texts)))), KEPT_PAIRS)
-        self._words = Kept(self._whole, KEPT_WORDS)
+        self._words = Kept(self._whole, KEPT_WORDS, LONG_WORD)
         crossing = re.compile(f"[^{SPACE}]{SPACE}")
         # No piece reaches over the start of a word, unless the model says so.
         self._unit = re.compile(".+" if any(crossing.search(p) for p in ids) else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.S)
@@ -131,7 +136,9 @@ class PieceModel:
         yield self._path(text, best, base, len(text))
 
     def _whole(self, word: str) -> bytes:
-        """The same for a word that is no longer than the window."""
+        """All ids of a word."""
+        if len(word) > 4 * self.longest:
+            return b"".join(self.search(word))
         best = [-1]
         self._extend(best, 0, word, 0, len(word))
         return self._path(word, best, 0, len(word))
@@ -180,31 +187,30 @@ class PieceModel:
     def stream(self, text: str) -> Iterator[bytes]:
         """Ids of a text as 32-bit integers, given out while it is read."""
         text = text and SPACE + text.replace(" ", SPACE)
-        at = 0
-        while at < len(text):
-            # A block ends where a word starts; the last word of the text has no such end.
-            words = self._unit.findall(text, at, at + BLOCK)
-            if at + BLOCK < len(text) and len(words) > 1:
-                words.pop()
-            elif at + BLOCK < len(text):
-                words = [self._unit.match(text, at)[0]]
+        at, left = 0, len(text or "")
+        while left > BLOCK:
+            # The last word of a block may go on in the next one.
+            words = self._unit.findall(text, at, at + BLOCK)[:-1] or [self._unit.match(text, at)[0]]
+            yield b"".join(map(self._words.__getitem__, words))
             at += sum(map(len, words))
-            if max(map(len, words)) <= LONG_WORD:
-                yield b"".join(map(self._words.__getitem__, words))
-            else:
-                for word in words:
-                    if len(word) <= LONG_WORD:
-                        yield self._words[word]
-                    else:
-                        yield from self.search(word)
+            left = len(text) - at
+        if left:
+            yield b"".join(map(self._words.__getitem__, self._unit.findall(text, at)))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; none for an empty one."""
         return np.frombuffer(b"".join(self.stream(text)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids."""
-        return b"".join(map(self.plain.__getitem__, ids)).decode(errors="replace")[1:]
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids; an empty one for NULL."""
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        pieces = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), self.plain.take(lists.flatten()))
+        texts = pc.binary_join(pieces, b"")
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that no text has
+            texts = pa.array([t.as_py().decode(errors="replace") for t in texts], pa.string())
+        return pc.utf8_slice_codeunits(texts, 1)  # without the space that every text starts with
 
 
 @functools.lru_cache(maxsize=2)
@@ -233,8 +239,7 @@ def decode_pieces(ids: Column, path: str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def decode(lists: pa.Array) -> pa.Array:
-        model = _model(path)
-        return pa.array([model.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in lists], pa.string())
+        return _model(path).decode(lists)
 
     return decode(ids)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -66,3 +67,13 @@ def test_kept_results_are_bounded():
     kept = Kept(lambda n: -n, 3)
     assert [kept[n] for n in [1, 2, 3, 1, 4, 2]] == [-1, -2, -3, -1, -4, -2]
     assert len(kept) <= 3
+
+
+def test_decoding_any_ids(model_file):
+    """Ids that are no text's: half a character, none at all, NULL."""
+    model = PieceModel(model_file)
+    ids = model.encode("é 日本").tolist()
+    lists = pa.array([ids, [ids[0], model.bytes[0xE6]], [], None], pa.list_(pa.int32()))
+    assert model.decode(lists).to_pylist()[0] == "é 日本"
+    assert model.decode(lists).to_pylist()[1].endswith("\ufffd")
+    assert model.decode(lists).to_pylist()[2:] == ["", ""]
