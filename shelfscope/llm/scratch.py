@@ -25,17 +25,17 @@ def run_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, **options: str | int) -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read back.
 
     Later steps scan the table instead of repeating the work behind it, and a
-    lost executor costs only the tasks that it ran.
+    lost executor costs only the tasks that it ran. ``options`` go to the writer.
     """
     spark = df.sparkSession
     path = f"{run_folder(spark)}/table-{uuid.uuid4().hex}"
     if _open_steps:
         _open_steps[-1].append(path)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

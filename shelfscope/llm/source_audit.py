@@ -34,6 +34,11 @@ PRIOR = 5  #: added to every count
 TABLE_BYTES = 4 << 20  #: of text in one table of terms
 FILTER_BITS = 22
 CELLS = 200_000  #: terms times sources that a task compares at once
+BROADCAST_TERMS = 100_000  #: more kept terms than this are joined by shuffling
+
+#: A scan holds as many rows in memory as a row group has, and a table of terms
+#: is a single row. So a group takes a few tables, however many a task has.
+_SMALL_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8}
 
 #: Terms are runs of ASCII letters and anything beyond ASCII.
 _SEPARATORS = np.ones(256, bool)
@@ -87,7 +92,7 @@ class _Terms:
     """The terms of a language's table, and keys for their prefixes."""
 
     def __init__(self, batch: pa.RecordBatch, row: int):
-        cells = {c: batch.column(c)[row] for c in _TABLE_COLUMNS}
+        cells = {c: batch.column(c)[row] for c in batch.schema.names}
         self.lang = cells["lang"].as_py()
         self.terms = cells["terms"].values
         _, offsets, data = self.terms.buffers()
@@ -95,7 +100,8 @@ class _Terms:
         self.data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if len(self.terms) else np.zeros(0, np.uint8)
         self.offsets = offsets - offsets[0]
         self.size = np.diff(self.offsets)
-        self.n_docs, self.docs, self.counts = (cells[c].values.to_numpy() for c in ("n_docs", "docs", "counts"))
+        self.n_docs, self.docs = (cells[c].values.to_numpy() for c in ("n_docs", "docs"))
+        self.counts = cells["counts"].values.to_numpy() if "counts" in cells else None
         self.sources = cells["sources"].values
         own = np.frombuffer(self.lang.encode(), np.uint8)
         self._salt = range_hashes(own, np.array([0]), np.array([len(own)]))
@@ -159,7 +165,7 @@ def _frequent(tables: DataFrame, min_documents: int) -> DataFrame:
     """(lang, key, term, n_docs): the kept terms of tables, level by level."""
     levels, kept = [], None
     for after, depth in zip((0, *PREFIX_BYTES), (*PREFIX_BYTES, None)):
-        counts = tables.mapInArrow(_prefix_counts(after, depth, kept), "lang string, key long, term string, n long")
+        counts = tables.drop("counts").mapInArrow(_prefix_counts(after, depth, kept), "lang string, key long, term string, n long")
         level = stored(counts.groupBy("lang", "key", "term").agg(F.sum("n").alias("n_docs")).where(F.col("n_docs") >= min_documents))
         levels.append(level.where("term IS NOT NULL"))
         kept = _filter(level.where("term IS NULL"))
@@ -195,7 +201,7 @@ def _plain(docs: DataFrame) -> DataFrame:
 
 
 def _tables(docs: DataFrame) -> DataFrame:
-    return stored(_plain(docs).mapInArrow(_term_tables, _TABLE))
+    return stored(_plain(docs).mapInArrow(_term_tables, _TABLE), **_SMALL_GROUPS)
 
 
 @tidy
@@ -264,7 +270,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     kept = stored(_frequent(tables, min_documents))
     counts = tables.mapInArrow(_source_counts(_filter(kept)), "lang string, source string, term string, n long")
     counts = counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
-    counts = stored(counts.join(small(kept.select("lang", "term")), ["lang", "term"], "left_semi"))
+    counts = stored(counts.join(small(kept.select("lang", "term"), BROADCAST_TERMS), ["lang", "term"], "left_semi"))
 
     # These have a row for each source of a language.
     groups = _plain(docs).select("lang", "source").distinct()

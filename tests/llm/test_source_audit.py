@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from shelfscope.llm.source_audit import frequent_terms, source_divergence, source_divergence_of_dir
+from shelfscope.llm.source_audit import _tables, frequent_terms, source_divergence, source_divergence_of_dir
 
 TERM = re.compile("[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 
@@ -64,3 +65,14 @@ def test_prefixes_shared_by_other_terms_and_odd_rows(spark):
         assert got == {(lang, t): n for lang, c in kept_of(docs.collect(), least).items() for t, n in c.items()}
         assert sorted(map(tuple, source_divergence(docs, least, 3).collect())) == sorted(expected(docs.collect(), least, 3))
     assert source_divergence(docs.limit(0)).count() == 0
+
+
+def test_scans_hold_few_tables_at_once(spark):
+    """Invented texts of 3 MB, each of other words, written by one task."""
+    word = "translate(md5(concat(id, '-', x)), '0123456789', 'ghijklmnop')"
+    text = f"concat_ws(' ', transform(sequence(1, 100000), x -> {word})) AS text"
+    docs = spark.range(0, 12, 1, 1).selectExpr(text, "'en' AS lang", "'s' AS source")
+    tables = _tables(docs)
+    groups = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in tables.inputFiles()]
+    rows = [m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)]
+    assert sum(rows) == 12 and max(rows) < 12
