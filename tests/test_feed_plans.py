@@ -27,6 +27,23 @@ def test_reloaded_files_lose_only_their_copies(spark, small_dir):
     assert got.exceptAll(plain.select(*got.columns)).isEmpty()
 
 
+def test_lines_stay_where_they_were_read(spark, small_dir):
+    """Also where Spark takes the tables for too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = feed.current_lines(read_feed(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("query", [plans.rolling_3m_of_dir, plans.monthly_anomaly_counts_of_dir])
+def test_countries_are_not_shuffled(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "hashpartitioning(sku" in line]
+    assert moved and not any("country" in line for line in moved)
+
+
 def test_filters_reach_the_scan(spark, small_dir):
     curated = plans.FeedModel.from_dir(spark, small_dir).curated
     month = scans(curated.where("period = '2026-01'"))
