@@ -33,17 +33,17 @@ def incremental_load_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     stream, path = _stream(spark, data_dir)
-    return jobs.stream_dedup_lines(stream, _state_root(spark, "dedup", path))
+    return jobs.stream_dedup_lines(stream, _state_root(spark, "dedup-lines", path))
 
 
 def stream_late_files_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     stream, path = _stream(spark, data_dir)
-    return jobs.stream_late_files(stream, _state_root(spark, "late", path))
+    return jobs.stream_late_files(stream, _state_root(spark, "late-files", path))
 
 
 def stream_division_totals_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     stream, path = _stream(spark, data_dir)
-    return jobs.stream_division_totals(stream, _state_root(spark, "totals", path))
+    return jobs.stream_division_totals(stream, _state_root(spark, "division-totals", path))
 
 
 def stream_feed_ingest_of_dir(spark: SparkSession, data_dir: str) -> DataFrame:

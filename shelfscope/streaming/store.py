@@ -102,18 +102,16 @@ def apply_batch(store: FeedStore, rows: DataFrame, batch_id: int) -> None:
     the semi joins that pick those rows.
     """
     spark = store.spark
-    lines = feed.distinct_lines(rows)
-    batch_files = lines.select(*feed.FILE_COLUMNS).dropDuplicates(["file_id"])
+    # One row per file; the cache only saves counting the lines again.
+    batch_files = feed.file_catalog(rows).persist()
     stored_files = store.files()
-    all_files = stored_files.unionByName(batch_files).dropDuplicates(["file_id"])
-    current = feed.rank_versions(all_files).where(F.col("version_rank") == 1).select("file_id", *SLICE)
-    # Both are used by every write below; the cache only saves recomputation
-    # and is rebuilt from the batch if an executor is lost.
-    winners = current.join(batch_files.select("file_id"), "file_id", "left_semi").persist()
+    all_files = stored_files.unionByName(batch_files.select(*feed.FILE_COLUMNS)).dropDuplicates(["file_id"])
+    current = feed.rank_versions(all_files).where(F.col("version_rank") == 1).select("file_id")
+    winners = batch_files.join(current, "file_id", "left_semi").persist()
     winner_ids = F.broadcast(winners.select("file_id"))
-    new_lines = lines.join(winner_ids, "file_id", "left_semi").persist()
-    curated = feed.curated_rows(new_lines)
-    quarantine = feed.quarantined_rows(new_lines).select(*QUARANTINE_COLUMNS)
+    lines = feed.lines_of(rows, winners.select("file_id", (F.col("raw_rows") > F.col("lines")).alias("reloaded")))
+    curated = feed.curated_rows(lines)
+    quarantine = feed.quarantined_rows(lines).select(*QUARANTINE_COLUMNS)
 
     # A winning file already stored (a repeated delivery, or one that came
     # in pieces) keeps its stored lines; they are read once, through a
@@ -126,27 +124,32 @@ def apply_batch(store: FeedStore, rows: DataFrame, batch_id: int) -> None:
         quarantine = write_table(
             quarantine.unionByName(kept_q).dropDuplicates(feed.LINE_KEY), store.staging(batch_id, "quarantine")
         )
-    tokens = feed.token_rows(curated)
-    for name, df in (
-        ("curated", curated),
-        ("quarantine", quarantine),
-        ("fact", feed.feed_fact(tokens)),
-        ("dim_parts", dim_parts(tokens)),
-    ):
-        # A folder per file, so that a newer version leaves the quarantined lines of earlier ones.
-        keys = [*SLICE, "file_id"] if name == "quarantine" else SLICE
-        df.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            *keys
-        ).parquet(store.path(name))
+    # A folder per file, so that a newer version leaves the quarantined lines of earlier ones.
+    _replace_slices(store, "curated", _by_slice(curated), SLICE)
+    _replace_slices(store, "quarantine", _by_slice(quarantine), [*SLICE, "file_id"])
+    # The rest follows from the stored lines. Slices are brought together before
+    # each line becomes ten rows of the fact.
+    tokens = feed.token_rows(store.read("curated").join(winner_ids, "file_id", "left_semi"))
+    _replace_slices(store, "fact", feed.feed_fact(_by_slice(tokens)), SLICE)
+    _replace_slices(store, "dim_parts", _by_slice(dim_parts(tokens)), SLICE)
     # The file record goes last: a file counts as processed only once every
     # table holds it, so a stop before this line replays the whole batch.
-    batch_files.write.mode("overwrite").parquet(os.path.join(store.path("files"), f"batch={batch_id}"))
-    new_lines.unpersist()
+    batch_files.select(*feed.FILE_COLUMNS).write.mode("overwrite").parquet(os.path.join(store.path("files"), f"batch={batch_id}"))
     winners.unpersist()
+    batch_files.unpersist()
     if repeated:
         remove_own_folder(spark, os.path.join(store.root, "_staging", f"batch={batch_id}"))
 
 
+def _by_slice(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", *SLICE)
+
+
+def _replace_slices(store: FeedStore, name: str, rows: DataFrame, keys: list[str]) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*keys).parquet(store.path(name))
+
+
 def dim_parts(tokens: DataFrame) -> DataFrame:
     """Per (slice, file, sku): the partial state of the product dimension.
 

@@ -102,6 +102,15 @@ def test_stream_dedup_and_late_files(spark, small_dir):
     assert_same_rows(late, _rows(audit, late.columns))
 
 
+def test_a_backlog_is_one_batch(spark, small_dir):
+    folder = _landing(small_dir, "landed")
+    root = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    lines = jobs.stream_dedup_lines(jobs.read_feed_stream(spark, folder), root)
+    assert lines.count() == read_feed(spark, small_dir).select("file_id", "line_no").distinct().count()
+    assert os.listdir(os.path.join(root, "_checkpoint", "commits")).count("0") == 1
+    assert not os.path.exists(os.path.join(root, "_checkpoint", "commits", "1"))
+
+
 def test_incremental_load_equals_batch_fact_after_a_stop(spark, small_dir):
     raw = read_feed(spark, small_dir)
     root = tempfile.mkdtemp(prefix="state-", dir="/tmp")
