@@ -1,12 +1,12 @@
-"""Month-by-month analyses over the long feed fact.
-
-Most reports first reduce the fact to monthly sums per (sku, country,
-period); that aggregation combines map-side, so a code holding a large share
-of the rows reaches the shuffle as one partial row per task. Lookups of the
-product dimension and per-pair windows then work on at most one row per
-month of a pair. Comparisons with earlier months emit each monthly row again
-under the later month it feeds (an explode, then one aggregation), instead of
-self joins.
+"""Month-by-month analyses of the feed.
+
+Most reports first reduce token rows, which have a column for each country, to
+one row per SKU and month; that aggregation combines map-side, so a code
+holding a large share of the rows reaches the shuffle as one partial row per
+task. Lookups of the product dimension and comparisons with earlier months,
+which are windows over the few months of a SKU, work on these rows. Only then
+does each become ten, one for each country, so none of the ten is shuffled
+before it is summed up or ranked.
 """
 
 from __future__ import annotations
@@ -16,65 +16,82 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.change import half_away_round_pct
 from shelfscope.functions.periods import month_index, period_of_index, periods_between
+from shelfscope.functions.rows import rows_of
 from shelfscope.functions.text import normal_text
 from shelfscope.operators.compare import anomaly_flag
 from shelfscope.operators.report import HIERARCHY
-from shelfscope.schema import AMOUNT, COUNTRY_COLUMNS, FEED_FIRST_PERIOD, FEED_LAST_PERIOD, WIDE_AMOUNT
+from shelfscope.schema import AMOUNT, COUNTRIES, COUNTRY_COLUMNS, FEED_FIRST_PERIOD, FEED_LAST_PERIOD, WIDE_AMOUNT
 
 
-def monthly_sales(fact: DataFrame, keys: tuple[str, ...] = ("sku", "country"), out=AMOUNT) -> DataFrame:
-    """Per key and period with fact rows: sum of non-NULL amounts, NULL if none."""
-    return fact.groupBy(*keys, "period").agg(F.sum("sales_amount").cast(out).alias("sales"))
+def sku_months(tokens: DataFrame, out=AMOUNT) -> DataFrame:
+    """One row per SKU and month: each country's sum of non-NULL amounts."""
+    return tokens.groupBy("sku", "period").agg(*[F.sum(c).cast(out).alias(c) for c in COUNTRY_COLUMNS])
+
+
+def by_country(months: DataFrame) -> DataFrame:
+    """Rows of ``sku_months`` with a row for each country and its ``sales``."""
+    keys = [c for c in months.columns if c not in COUNTRY_COLUMNS]
+    labelled = months.select(*keys, *[F.col(c).alias(label) for c, label in COUNTRIES])
+    return labelled.unpivot(keys, [label for _, label in COUNTRIES], "country", "sales")
+
+
+def monthly_sales(rows: DataFrame, out=AMOUNT) -> DataFrame:
+    """Per SKU, country and period: sum of non-NULL amounts, NULL if none.
+
+    Takes token rows, or the long fact.
+    """
+    if "country" not in rows.columns:
+        return by_country(sku_months(rows, out))
+    return rows.groupBy("sku", "country", "period").agg(F.sum("sales_amount").cast(out).alias("sales"))
 
 
 def _pct(numer: Column, denom: Column, out) -> Column:
     return half_away_round_pct(numer, denom, out)
 
 
+def month_pairs(tokens: DataFrame, first: str = FEED_FIRST_PERIOD, last: str = FEED_LAST_PERIOD) -> DataFrame:
+    """(period, sku, prev, curr): each month of a SKU and the month before, as
+    structs with an amount for each country.
+
+    A month without rows still follows the one before it, which is how a SKU
+    disappears.
+    """
+    months = sku_months(tokens).select("sku", month_index(F.col("period")).alias("i"), F.struct(*COUNTRY_COLUMNS).alias("own"))
+    of_sku = Window.partitionBy("sku").orderBy("i")
+    around = months.select(
+        "sku", "i", "own",
+        F.lag("i").over(of_sku).alias("i_before"),
+        F.lag("own").over(of_sku).alias("before"),
+        F.lead("i").over(of_sku).alias("i_after"),
+    )
+    i, own = F.col("i"), F.col("own")
+    none = F.lit(None).cast(months.schema["own"].dataType)
+    this = F.struct(i.alias("at"), F.when(F.col("i_before") == i - 1, F.col("before")).alias("prev"), own.alias("curr"))
+    gone = F.when(F.coalesce(F.col("i_after") != i + 1, F.lit(True)), F.struct((i + 1).alias("at"), own.alias("prev"), none.alias("curr")))
+    pairs = around.select("sku", F.inline(F.filter(F.array(this, gone), lambda p: p.isNotNull())))
+    lo, hi = month_index(F.lit(first)) + 1, month_index(F.lit(last))
+    return pairs.where((F.col("at") >= lo) & (F.col("at") <= hi)).select(period_of_index(F.col("at")).alias("period"), "sku", "prev", "curr")
+
+
+def compare_pairs(pairs: DataFrame, threshold: int = 20) -> DataFrame:
+    """Rows of ``month_pairs`` per country, with change and anomaly flag."""
+    amounts = rows_of(*[{"country": F.lit(label), "sales_prev": F.col("prev")[c], "sales_curr": F.col("curr")[c]} for c, label in COUNTRIES])
+    prev, curr = F.col("sales_prev"), F.col("sales_curr")
+    return (
+        pairs.select("period", "sku", F.inline(amounts))
+        .select("*", (curr - prev).cast(AMOUNT).alias("abs_change"), _pct(curr - prev, prev, AMOUNT).alias("pct_change_pct"))
+        .withColumn("anomaly_flag", anomaly_flag(prev, curr, F.col("pct_change_pct"), threshold))
+    )
+
+
 def monthly_comparison(
-    fact: DataFrame,
+    tokens: DataFrame,
     first: str = FEED_FIRST_PERIOD,
     last: str = FEED_LAST_PERIOD,
     threshold: int = 20,
 ) -> DataFrame:
-    """Each month against the month before per SKU and country.
-
-    Every fact row is emitted twice, as the current month of its period and
-    as the previous month of the next one; a single aggregation then sums
-    both sides. Map-side combining keeps the doubled rows off the network.
-    """
-    idx = month_index(F.col("period"))
-    sides = fact.select(
-        "sku",
-        "country",
-        "sales_amount",
-        F.explode(
-            F.array(
-                F.struct(idx.alias("i"), F.lit(True).alias("is_curr")),
-                F.struct((idx + 1).alias("i"), F.lit(False).alias("is_curr")),
-            )
-        ).alias("side"),
-    )
-    lo, hi = month_index(F.lit(first)) + 1, month_index(F.lit(last))
-    paired = (
-        sides.where((F.col("side.i") >= lo) & (F.col("side.i") <= hi))
-        .groupBy("sku", "country", F.col("side.i").alias("i"))
-        .agg(
-            F.sum(F.when(~F.col("side.is_curr"), F.col("sales_amount"))).cast(AMOUNT).alias("sales_prev"),
-            F.sum(F.when(F.col("side.is_curr"), F.col("sales_amount"))).cast(AMOUNT).alias("sales_curr"),
-        )
-    )
-    prev, curr = F.col("sales_prev"), F.col("sales_curr")
-    pct = _pct(curr - prev, prev, AMOUNT)
-    return paired.select(
-        period_of_index(F.col("i")).alias("period"),
-        "sku",
-        "country",
-        "sales_prev",
-        "sales_curr",
-        (curr - prev).cast(AMOUNT).alias("abs_change"),
-        pct.alias("pct_change_pct"),
-    ).withColumn("anomaly_flag", anomaly_flag(prev, curr, F.col("pct_change_pct"), threshold))
+    """Each month against the month before per SKU and country."""
+    return compare_pairs(month_pairs(tokens, first, last), threshold)
 
 
 def monthly_anomaly_counts(comparison: DataFrame) -> DataFrame:
@@ -92,41 +109,27 @@ def monthly_new_disappeared(comparison: DataFrame, product: DataFrame) -> DataFr
     )
 
 
-def rolling_3m(fact: DataFrame) -> DataFrame:
-    """Sales of a month and the two calendar months before it, per pair.
-
-    Each fact row feeds its own month and the next two (an explode), and one
-    aggregation sums them; a bit per month records which months had sales.
-    """
-    idx = month_index(F.col("period"))
-    fed = fact.select(
-        "sku",
-        "country",
-        "sales_amount",
-        F.explode(F.array(*[F.struct((idx + k).alias("i"), F.lit(k).alias("age")) for k in range(3)])).alias("t"),
-    )
-    amount = F.col("sales_amount")
-    age = F.col("t.age")
-    agg = fed.groupBy("sku", "country", F.col("t.i").alias("i")).agg(
-        F.max((age == 0).cast("int")).alias("_own"),
-        F.sum(F.when(age == 0, amount)).cast(AMOUNT).alias("sales"),
-        F.sum(amount).cast(WIDE_AMOUNT).alias("sales_3m"),
-        F.bit_or(F.when(amount.isNotNull(), F.pow(F.lit(2), age).cast("int"))).alias("_bits"),
-    )
-    return agg.where(F.col("_own") == 1).select(
-        "sku",
-        "country",
-        period_of_index(F.col("i")).alias("period"),
-        "sales",
-        "sales_3m",
-        F.coalesce(F.bit_count(F.col("_bits")), F.lit(0)).cast("int").alias("months_with_sales"),
+def rolling_3m(tokens: DataFrame) -> DataFrame:
+    """Sales of a month and the two calendar months before it, per SKU and
+    country. Missing months count as months without sales."""
+    months = sku_months(tokens).withColumn("i", month_index(F.col("period")))
+    recent = Window.partitionBy("sku").orderBy("i").rangeBetween(-2, 0)
+    sums = {c: F.sum(c).over(recent).cast(WIDE_AMOUNT) for c in COUNTRY_COLUMNS}
+    counts = {c: F.count(c).over(recent).cast("int") for c in COUNTRY_COLUMNS}
+    summed = months.select("*", *[v.alias(f"{c}_3m") for c, v in sums.items()], *[v.alias(f"{c}_n") for c, v in counts.items()])
+    cells = rows_of(
+        *[
+            {"country": F.lit(label), "sales": F.col(c), "sales_3m": F.col(f"{c}_3m"), "months_with_sales": F.col(f"{c}_n")}
+            for c, label in COUNTRIES
+        ]
     )
+    return summed.select("sku", "period", F.inline(cells)).select("sku", "country", "period", "sales", "sales_3m", "months_with_sales")
 
 
-def sales_outliers(fact: DataFrame, window_months: int = 6, min_points: int = 4, z_limit: float = 3.0) -> DataFrame:
+def sales_outliers(rows: DataFrame, window_months: int = 6, min_points: int = 4, z_limit: float = 3.0) -> DataFrame:
     """Months whose sales lie more than ``z_limit`` sample standard deviations
     from the pair's previous ``window_months`` calendar months."""
-    monthly = monthly_sales(fact).withColumn("i", month_index(F.col("period")))
+    monthly = monthly_sales(rows).withColumn("i", month_index(F.col("period")))
     w = Window.partitionBy("sku", "country").orderBy("i").rangeBetween(-window_months, -1)
     x = F.col("sales").cast("double")
     scored = monthly.where(F.col("sales").isNotNull()).select(
@@ -147,14 +150,15 @@ def sales_outliers(fact: DataFrame, window_months: int = 6, min_points: int = 4,
     )
 
 
-def _with_attribute(monthly: DataFrame, product: DataFrame, attr: str) -> DataFrame:
-    return monthly.join(product.select("sku", attr), "sku", "inner")
+def _with_attributes(tokens: DataFrame, product: DataFrame, *attrs: str) -> DataFrame:
+    """Monthly sales with attributes of the SKU, looked up once for all countries."""
+    return by_country(sku_months(tokens, WIDE_AMOUNT).join(product.select("sku", *attrs), "sku", "inner"))
 
 
-def yoy_brand_growth(fact: DataFrame, product: DataFrame, year_prev: int = 2025, year_curr: int = 2026) -> DataFrame:
+def yoy_brand_growth(tokens: DataFrame, product: DataFrame, year_prev: int = 2025, year_curr: int = 2026) -> DataFrame:
     """Each calendar month of ``year_curr`` against the same month of
     ``year_prev``, per brand and country, in local currency."""
-    monthly = _with_attribute(monthly_sales(fact, out=WIDE_AMOUNT), product, "brand")
+    monthly = _with_attributes(tokens, product, "brand")
     year = F.col("period").substr(1, 4).cast("int")
     sales = F.col("sales")
     agg = (
@@ -241,11 +245,11 @@ def monthly_assortment_churn(presence: DataFrame, first: str = FEED_FIRST_PERIOD
     )
 
 
-def launch_cohorts(fact: DataFrame) -> DataFrame:
+def launch_cohorts(rows: DataFrame) -> DataFrame:
     """Sales by launch month (first period of a SKU), months since launch and
     country. Monthly sums come first; the launch month is a window minimum
     over a SKU's monthly rows, at most one per country and month."""
-    monthly = monthly_sales(fact, out=WIDE_AMOUNT)
+    monthly = monthly_sales(rows, out=WIDE_AMOUNT)
     cohort = F.min("period").over(Window.partitionBy("sku"))
     with_cohort = monthly.withColumn("cohort", cohort)
     age = month_index(F.col("period")) - month_index(F.col("cohort"))
@@ -256,11 +260,11 @@ def launch_cohorts(fact: DataFrame) -> DataFrame:
 
 
 def seasonality_index(
-    fact: DataFrame, product: DataFrame, first: str = FEED_FIRST_PERIOD, last: str = FEED_LAST_PERIOD
+    tokens: DataFrame, product: DataFrame, first: str = FEED_FIRST_PERIOD, last: str = FEED_LAST_PERIOD
 ) -> DataFrame:
     """Per category and country: each calendar month's average sales against
     the average month of the span, months without sales counting as 0."""
-    monthly = _with_attribute(monthly_sales(fact, out=WIDE_AMOUNT), product, "category")
+    monthly = _with_attributes(tokens, product, "category")
     n_periods = int(
         (int(last[:4]) * 12 + int(last[5:7])) - (int(first[:4]) * 12 + int(first[5:7])) + 1
     )
@@ -304,11 +308,11 @@ def name_drift_timeline(tokens: DataFrame) -> DataFrame:
     return changed.select("sku", "period", "old_name", "new_name", kind.alias("kind"))
 
 
-def brand_concentration(fact: DataFrame, product: DataFrame) -> DataFrame:
+def brand_concentration(tokens: DataFrame, product: DataFrame) -> DataFrame:
     """Herfindahl index of brands per country and month, and the top brand.
     Brands with no positive sales are left out."""
     brands = (
-        _with_attribute(monthly_sales(fact, out=WIDE_AMOUNT), product, "brand")
+        _with_attributes(tokens, product, "brand")
         .groupBy("country", "period", "brand")
         .agg(F.sum("sales").alias("sales"))
         .where(F.col("sales") > 0)
@@ -329,13 +333,13 @@ def brand_concentration(fact: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
-def pareto_abc(fact: DataFrame, a_limit: float = 0.8, b_limit: float = 0.95) -> DataFrame:
+def pareto_abc(rows: DataFrame, a_limit: float = 0.8, b_limit: float = 0.95) -> DataFrame:
     """ABC class of each SKU per country and month by cumulative sales share.
 
     After the monthly reduction a (country, period) group holds one row per
     SKU sold there, bounded by the catalog rather than by the row volume.
     """
-    monthly = monthly_sales(fact, out=WIDE_AMOUNT).where(F.col("sales") > 0)
+    monthly = monthly_sales(rows, out=WIDE_AMOUNT).where(F.col("sales") > 0)
     group = Window.partitionBy("country", "period")
     order = group.orderBy(F.desc("sales"), F.asc("sku"))
     running = order.rowsBetween(Window.unboundedPreceding, 0)
@@ -366,10 +370,10 @@ def division_country_share(fact: DataFrame) -> DataFrame:
     )
 
 
-def category_mix(fact: DataFrame, product: DataFrame) -> DataFrame:
+def category_mix(tokens: DataFrame, product: DataFrame) -> DataFrame:
     """Category shares of each month's sales per country."""
     per = (
-        _with_attribute(monthly_sales(fact, out=WIDE_AMOUNT), product, "category")
+        _with_attributes(tokens, product, "category")
         .groupBy("period", "country", "category")
         .agg(F.sum("sales").cast(WIDE_AMOUNT).alias("sales"))
     )
@@ -395,10 +399,10 @@ def returns_report(feed_fact: DataFrame, staged_fact: DataFrame) -> DataFrame:
     )
 
 
-def top_products(fact: DataFrame, product: DataFrame, n: int = 10) -> DataFrame:
+def top_products(tokens: DataFrame, product: DataFrame, n: int = 10) -> DataFrame:
     """Best-selling SKUs per month and country; names are looked up for the
     kept rows only."""
-    sales = monthly_sales(fact, out=WIDE_AMOUNT).where(F.col("sales").isNotNull())
+    sales = monthly_sales(tokens, out=WIDE_AMOUNT).where(F.col("sales").isNotNull())
     w = Window.partitionBy("period", "country").orderBy(F.desc("sales"), F.asc("sku"))
     top = sales.withColumn("sales_rank", F.row_number().over(w)).where(F.col("sales_rank") <= n)
     return top.join(product.select("sku", "name"), "sku", "left").select(
@@ -406,15 +410,13 @@ def top_products(fact: DataFrame, product: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def hierarchy_rollup(fact: DataFrame, product: DataFrame) -> DataFrame:
+def hierarchy_rollup(tokens: DataFrame, product: DataFrame) -> DataFrame:
     """Monthly subtotals per country down category, brand, collection, SKU.
 
-    SKU is the finest level, so the fact is summed per (sku, country, period)
+    SKU is the finest level, so rows are summed per (sku, country, period)
     before the product lookup; the grouping sets then run on those sums.
     """
-    monthly = monthly_sales(fact, out=WIDE_AMOUNT).join(
-        product.select("sku", "category", "brand", "collection"), "sku", "inner"
-    )
+    monthly = _with_attributes(tokens, product, "category", "brand", "collection")
     base = ["period", "country"]
     sets = [base + HIERARCHY[:k] for k in range(len(HIERARCHY) + 1)]
     level = sum((1 - F.grouping(c) for c in HIERARCHY), F.lit(0))
@@ -425,7 +427,7 @@ def hierarchy_rollup(fact: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
-def sales_anomaly_model(fact: DataFrame, min_months: int = 6, limit: float = 3.5) -> DataFrame:
+def sales_anomaly_model(rows: DataFrame, min_months: int = 6, limit: float = 3.5) -> DataFrame:
     """Score each month of a SKU and country against the pair's own normal.
 
     The model of a pair is the median of its monthly sales (the expected
@@ -443,7 +445,7 @@ def sales_anomaly_model(fact: DataFrame, min_months: int = 6, limit: float = 3.5
     medians and the scores are windows over that one partitioning.
     """
     pair = Window.partitionBy("sku", "country")
-    monthly = monthly_sales(fact).where(F.col("sales").isNotNull()).withColumn("x", F.col("sales").cast("double"))
+    monthly = monthly_sales(rows).where(F.col("sales").isNotNull()).withColumn("x", F.col("sales").cast("double"))
     centered = (
         monthly.withColumn("months", F.count(F.lit(1)).over(pair))
         .withColumn("expected", F.when(F.col("months") >= min_months, F.median("x").over(pair)))

@@ -22,7 +22,7 @@ from shelfscope.functions.periods import days_after_month_end, shift_period_text
 from shelfscope.functions.rows import rows_of
 from shelfscope.functions.text import sku_tokens
 from shelfscope.operators import feed
-from shelfscope.operators.monthly import monthly_comparison
+from shelfscope.operators.monthly import compare_pairs, month_pairs, monthly_comparison
 from shelfscope.schema import COUNTRIES, COUNTRY_COLUMNS, FEED_FIRST_PERIOD, FEED_LAST_PERIOD, FEED_SCHEMA, WIDE_AMOUNT
 from shelfscope.sources.tables import table_exists, write_table
 from shelfscope.streaming.store import FeedStore, apply_batch
@@ -168,7 +168,7 @@ def stream_anomaly_alerts(
 
     Each micro-batch updates the stored curated feed, then recomputes the
     comparison of every month it touched and of the month after, from the
-    stored fact of those months and the months before them. The comparison
+    stored lines of those months and the months before them. The comparison
     is stored per period with all flags, so a pair that turns Stable drops
     out of the alerts.
     """
@@ -184,12 +184,12 @@ def stream_anomaly_alerts(
         if not redo:
             return
         needed = sorted(set(redo) | {shift_period_text(p, -1) for p in redo})
-        fact = store.fact().where(F.col("period").isin(needed))
-        comp = monthly_comparison(fact, first, last).where(F.col("period").isin(redo))
-        write_table(comp, out, ["period"], dynamic=True)
+        tokens = feed.token_rows(store.curated().where(F.col("period").isin(needed)))
+        pairs = month_pairs(tokens, first, last).where(F.col("period").isin(redo)).hint("rebalance", "period")
+        write_table(compare_pairs(pairs), out, ["period"], dynamic=True, gathered=True)
 
     _run(stream.writeStream.foreachBatch(publish), os.path.join(root, "_checkpoint"))
-    found = monthly_comparison(store.empty("fact"), first, last)
+    found = monthly_comparison(feed.token_rows(store.empty("curated")), first, last)
     if table_exists(spark, out):
         found = spark.read.schema(found.schema).parquet(out).select(*found.columns)
     return found.where(F.col("anomaly_flag") != "Stable")
