@@ -413,18 +413,24 @@ def top_products(tokens: DataFrame, product: DataFrame, n: int = 10) -> DataFram
 def hierarchy_rollup(tokens: DataFrame, product: DataFrame) -> DataFrame:
     """Monthly subtotals per country down category, brand, collection, SKU.
 
-    SKU is the finest level, so rows are summed per (sku, country, period)
-    before the product lookup; the grouping sets then run on those sums.
+    A SKU and month is one row already, so the finest level is these rows as
+    they are. Only sums per collection go into the levels above.
     """
-    monthly = _with_attributes(tokens, product, "category", "brand", "collection")
+    *above, sku = HIERARCHY
+    months = sku_months(tokens, WIDE_AMOUNT).join(product.select(sku, *above), sku, "inner")
+    finest = by_country(months).withColumn("level", F.lit(len(HIERARCHY)))
+    collections = months.groupBy("period", *above).agg(*[F.sum(c).cast(WIDE_AMOUNT).alias(c) for c in COUNTRY_COLUMNS])
     base = ["period", "country"]
-    sets = [base + HIERARCHY[:k] for k in range(len(HIERARCHY) + 1)]
-    level = sum((1 - F.grouping(c) for c in HIERARCHY), F.lit(0))
-    return (
-        monthly.groupingSets(sets, *base, *HIERARCHY)
+    sets = [base + above[:k] for k in range(len(above) + 1)]
+    level = sum((1 - F.grouping(c) for c in above), F.lit(0))
+    subtotals = (
+        by_country(collections)
+        .groupingSets(sets, *base, *above)
         .agg(F.sum("sales").cast(WIDE_AMOUNT).alias("sales"), level.cast("int").alias("level"))
-        .select(*base, *HIERARCHY, "level", "sales")
+        .withColumn(sku, F.lit(None).cast("string"))
     )
+    columns = [*base, *HIERARCHY, "level", "sales"]
+    return subtotals.select(*columns).unionByName(finest.select(*columns))
 
 
 def sales_anomaly_model(rows: DataFrame, min_months: int = 6, limit: float = 3.5) -> DataFrame:

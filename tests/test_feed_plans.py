@@ -44,6 +44,12 @@ def test_countries_are_not_shuffled(spark, small_dir, query):
     assert moved and not any("country" in line for line in moved)
 
 
+def test_subtotals_are_not_made_from_codes(spark, small_dir):
+    plan = plans.hierarchy_rollup_of_dir(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "hashpartitioning" in line and "grouping_id" in line]
+    assert moved and not any("sku" in line for line in moved)
+
+
 def test_filters_reach_the_scan(spark, small_dir):
     curated = plans.FeedModel.from_dir(spark, small_dir).curated
     month = scans(curated.where("period = '2026-01'"))
