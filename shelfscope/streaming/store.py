@@ -26,6 +26,7 @@ a failure gives the same tables. Readers filter slices through the current files
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,11 +184,12 @@ def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     stored as ``dim_product``, merged from its parts after the last file.
 
     Files of one (division, period) are merged strictly one after another.
-    Consecutive files of different slices do not interact, so they are
-    merged together in one step, which gives the same tables as merging them
-    one by one with fewer jobs. A step is recorded only after all its tables
-    are written, so a stop loses nothing: the next run skips the recorded
-    files and continues with the rest.
+    Files of different slices do not interact, so the first of every slice are
+    merged together in one step, then the second ones, and so on. This gives the
+    same tables as merging them one by one, in as many steps as a slice has
+    files. A step is recorded only after all its tables are written, so a stop
+    loses nothing: the next run skips the recorded files and continues with the
+    rest.
     """
     store = FeedStore(spark, root)
     todo = (
@@ -197,17 +199,15 @@ def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
         .orderBy("landed_at", "file_name")
     )
     # One row per delivered file, never per line: the order of work.
-    steps: list[list[int]] = [[]]
-    seen: set[tuple[str, str]] = set()
+    steps: list[list[int]] = []
+    merged: Counter[tuple[str, str]] = Counter()
     for r in todo.toLocalIterator():
         key = (r["division"], r["period"])
-        if key in seen:
+        if merged[key] == len(steps):
             steps.append([])
-            seen = set()
-        steps[-1].append(int(r["file_id"]))
-        seen.add(key)
+        steps[merged[key]].append(int(r["file_id"]))
+        merged[key] += 1
     for step in steps:
-        if step:
-            apply_batch(store, raw.where(F.col("file_id").isin(step)), step[0])
+        apply_batch(store, raw.where(F.col("file_id").isin(step)), step[0])
     write_table(store.dim_product(), store.path("dim_product"))
     return store.fact()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from shelfscope.operators import feed
 from shelfscope.plans import feed as feed_plans
+from shelfscope.schema import FEED_SCHEMA
 from shelfscope.sources.readers import read_feed, table_path
 from shelfscope.sources.tables import read_table
 from shelfscope.streaming import jobs
@@ -125,3 +127,19 @@ def test_incremental_load_equals_batch_fact_after_a_stop(spark, small_dir):
     # Malformed lines of replaced versions stay, too.
     malformed = feed.quarantined_rows(feed.distinct_lines(raw))
     assert_same_rows(store.read("quarantine").select("file_id", "line_no"), _rows(malformed, ["file_id", "line_no"]))
+
+
+def test_a_step_takes_one_file_of_every_slice(spark):
+    """The lines are made up for the test: three divisions each send a month
+    twice, one division after the other."""
+    empty = dict.fromkeys(FEED_SCHEMA.names)
+    rows = []
+    for n in range(6):
+        division, version = f"d{n // 2}", n % 2 + 1
+        head = {"file_id": n, "line_no": 1, "file_name": f"{division}_2025-01_v{version}.csv", "division": division}
+        rows.append(empty | head | {"period": "2025-01", "landed_at": datetime(2025, 2, 1 + n), "sku": "A1", "france": str(n)})
+    raw = spark.createDataFrame([tuple(r.values()) for r in rows], FEED_SCHEMA)
+    root = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    got = incremental_load(spark, raw, root).where("sales_amount IS NOT NULL")
+    assert sorted((r.division, int(r.sales_amount)) for r in got.collect()) == [("d0", 1), ("d1", 3), ("d2", 5)]
+    assert sum(name.startswith("batch=") for name in os.listdir(os.path.join(root, "files"))) == 2
