@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import feed
 from shelfscope.schema import ATTRS, FEED_SCHEMA
-from shelfscope.sources.tables import remove_own_folder, table_exists, write_table
+from shelfscope.sources.tables import remove_own_folder, table_exists, write_partitions, write_table
 
 SLICE = ["period", "division"]
 QUARANTINE_COLUMNS = ["file_id", "line_no", "file_name", "division", "period", "landed_at", "bad_cells"]
@@ -147,8 +147,7 @@ def _by_slice(rows: DataFrame) -> DataFrame:
 
 
 def _replace_slices(store: FeedStore, name: str, rows: DataFrame, keys: list[str]) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*keys).parquet(store.path(name))
+    write_partitions(rows, store.path(name), keys, dynamic=True)
 
 
 def dim_parts(tokens: DataFrame) -> DataFrame:
