@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.amounts import amount_of_cents
 from shelfscope.functions.change import half_away_round_pct
 from shelfscope.functions.periods import month_index, period_of_index, periods_between
 from shelfscope.functions.rows import rows_of
@@ -24,8 +25,13 @@ from shelfscope.schema import AMOUNT, COUNTRIES, COUNTRY_COLUMNS, FEED_FIRST_PER
 
 
 def sku_months(tokens: DataFrame, out=AMOUNT) -> DataFrame:
-    """One row per SKU and month: each country's sum of non-NULL amounts."""
-    return tokens.groupBy("sku", "period").agg(*[F.sum(c).cast(out).alias(c) for c in COUNTRY_COLUMNS])
+    """One row per SKU and month: each country's sum of non-NULL amounts.
+
+    Amounts are added up as whole cents in 64 bits, which take a quarter of the
+    room that sums of decimals do while they are shuffled.
+    """
+    sums = {c: F.sum((F.col(c) * 100).cast("long")) for c in COUNTRY_COLUMNS}
+    return tokens.groupBy("sku", "period").agg(*[amount_of_cents(cents, out).alias(c) for c, cents in sums.items()])
 
 
 def by_country(months: DataFrame) -> DataFrame:
@@ -49,12 +55,12 @@ def _pct(numer: Column, denom: Column, out) -> Column:
     return half_away_round_pct(numer, denom, out)
 
 
-def month_pairs(tokens: DataFrame, first: str = FEED_FIRST_PERIOD, last: str = FEED_LAST_PERIOD) -> DataFrame:
+def every_month_pair(tokens: DataFrame) -> DataFrame:
     """(period, sku, prev, curr): each month of a SKU and the month before, as
     structs with an amount for each country.
 
     A month without rows still follows the one before it, which is how a SKU
-    disappears.
+    disappears; ``curr`` is NULL then. The first month follows one without rows.
     """
     months = sku_months(tokens).select("sku", month_index(F.col("period")).alias("i"), F.struct(*COUNTRY_COLUMNS).alias("own"))
     of_sku = Window.partitionBy("sku").orderBy("i")
@@ -69,16 +75,27 @@ def month_pairs(tokens: DataFrame, first: str = FEED_FIRST_PERIOD, last: str = F
     this = F.struct(i.alias("at"), F.when(F.col("i_before") == i - 1, F.col("before")).alias("prev"), own.alias("curr"))
     gone = F.when(F.coalesce(F.col("i_after") != i + 1, F.lit(True)), F.struct((i + 1).alias("at"), own.alias("prev"), none.alias("curr")))
     pairs = around.select("sku", F.inline(F.filter(F.array(this, gone), lambda p: p.isNotNull())))
-    lo, hi = month_index(F.lit(first)) + 1, month_index(F.lit(last))
-    return pairs.where((F.col("at") >= lo) & (F.col("at") <= hi)).select(period_of_index(F.col("at")).alias("period"), "sku", "prev", "curr")
+    return pairs.select(period_of_index(F.col("at")).alias("period"), "sku", "prev", "curr")
+
+
+def between_months(pairs: DataFrame, first: str = FEED_FIRST_PERIOD, last: str = FEED_LAST_PERIOD) -> DataFrame:
+    """The pairs whose two months are both within the span."""
+    return pairs.where((F.col("period") > first) & (F.col("period") <= last))
+
+
+def month_pairs(tokens: DataFrame, first: str = FEED_FIRST_PERIOD, last: str = FEED_LAST_PERIOD) -> DataFrame:
+    """``every_month_pair`` within a span of months."""
+    return between_months(every_month_pair(tokens), first, last)
 
 
 def compare_pairs(pairs: DataFrame, threshold: int = 20) -> DataFrame:
-    """Rows of ``month_pairs`` per country, with change and anomaly flag."""
+    """Rows of ``month_pairs`` per country, with change and anomaly flag. Further
+    columns are kept."""
+    keys = [c for c in pairs.columns if c not in ("prev", "curr")]
     amounts = rows_of(*[{"country": F.lit(label), "sales_prev": F.col("prev")[c], "sales_curr": F.col("curr")[c]} for c, label in COUNTRIES])
     prev, curr = F.col("sales_prev"), F.col("sales_curr")
     return (
-        pairs.select("period", "sku", F.inline(amounts))
+        pairs.select(*keys, F.inline(amounts))
         .select("*", (curr - prev).cast(AMOUNT).alias("abs_change"), _pct(curr - prev, prev, AMOUNT).alias("pct_change_pct"))
         .withColumn("anomaly_flag", anomaly_flag(prev, curr, F.col("pct_change_pct"), threshold))
     )
@@ -399,10 +416,11 @@ def returns_report(feed_fact: DataFrame, staged_fact: DataFrame) -> DataFrame:
     )
 
 
-def top_products(tokens: DataFrame, product: DataFrame, n: int = 10) -> DataFrame:
+def top_products(rows: DataFrame, product: DataFrame, n: int = 10) -> DataFrame:
     """Best-selling SKUs per month and country; names are looked up for the
-    kept rows only."""
-    sales = monthly_sales(tokens, out=WIDE_AMOUNT).where(F.col("sales").isNotNull())
+    kept rows only. Takes token rows, or monthly sales."""
+    sales = rows if "sales" in rows.columns else monthly_sales(rows, out=WIDE_AMOUNT)
+    sales = sales.where(F.col("sales").isNotNull())
     w = Window.partitionBy("period", "country").orderBy(F.desc("sales"), F.asc("sku"))
     top = sales.withColumn("sales_rank", F.row_number().over(w)).where(F.col("sales_rank") <= n)
     return top.join(product.select("sku", "name"), "sku", "left").select(
